@@ -85,27 +85,37 @@ def gap_fill(extracted: DataFrame, step: int = 3600) -> DataFrame:
 
 def volume_samples(extracted: DataFrame, keys: Sequence[str] = (),
                    used_metric: str = "vol_size_used",
-                   total_metric: str = "vol_size_total") -> DataFrame:
+                   total_metric: str = "vol_size_total", extra: Sequence[str] = ()) -> DataFrame:
     """Tag used-size and capacity samples with the volume they belong to.
 
     Output: ``keys..., kind (0 capacity, 1 used), has_vol, vkey, name, clock, value``.
     Used samples keep their series ``name`` and the parsed volume; a name without a
     volume gets ``has_vol = false`` and its own name as partition key, so such
     series never pile into one partition. Capacity samples are keyed by the rest of
-    a name that starts with the capacity label.
+    a name that starts with the capacity label. ``extra`` columns pass through.
     """
     keys = list(keys)
+    extra = list(extra)
     is_used = F.col("metric") == used_metric
     vol = F.when(is_used, volume_of(F.col("name"))).otherwise(capacity_volume_of(F.col("name")))
     # One pass over the samples: both metrics are tagged in a single projection.
     return (extracted.where(F.col("metric").isin(used_metric, total_metric))
             .select(*keys, F.when(is_used, 1).otherwise(0).alias("kind"),
                     vol.alias("_vol"), F.when(is_used, F.col("name")).alias("name"),
-                    "clock", "value")
+                    "clock", "value", *extra)
             .where(F.col("_vol").isNotNull() | (F.col("kind") == 1))
             .select(*keys, "kind", F.col("_vol").isNotNull().alias("has_vol"),
                     F.coalesce(F.col("_vol"), F.col("name")).alias("vkey"),
-                    "name", "clock", "value"))
+                    "name", "clock", "value", *extra))
+
+
+def volume_buckets(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600) -> DataFrame:
+    """Bucket means of tagged used and capacity samples, keyed by volume partition.
+
+    Output: ``keys..., has_vol, vkey, kind, name, bucket, value, samples``.
+    """
+    part = list(keys) + ["has_vol", "vkey"]
+    return bucket_means(tagged, part + ["kind", "name"], step)
 
 
 def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
@@ -120,10 +130,16 @@ def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
 
     Output: ``keys..., name, volume, clock (timestamp), value, filled, used, capacity``.
     """
+    return utilisation_from_buckets(volume_buckets(tagged, keys, step), keys, step, decimals,
+                                    partitions)
+
+
+def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int = 3600,
+                             decimals: int = 4, partitions: int | None = None) -> DataFrame:
+    """The grid, as-of and ratio steps of :func:`utilisation` over ``volume_buckets`` rows."""
     keys = list(keys)
     step = _check_step(step)
     part = keys + ["has_vol", "vkey"]
-    b = bucket_means(tagged, part + ["kind", "name"], step)
     b = b.repartition(partitions, *part) if partitions else b.repartition(*part)
 
     # Grid for used series; capacity buckets stay single rows.
