@@ -152,3 +152,22 @@ def sample_validation(spark: SparkSession, data_dir: str, out: str | None = None
     clean.write.parquet(f"{out}/clean")
     return (spark.read.parquet(f"{out}/quarantine")
             .select(*qu.SAMPLE_COLS, "reason"))
+
+
+def cycle_utilisation(spark: SparkSession, data_dir: str, start: dt.datetime = STREAM_START,
+                      period: int = PERIOD, delay: int = DELAY, hosts=DEFAULT_HOSTS) -> DataFrame:
+    """Every recurring cycle's utilisation rows at once, as a batch replay of the stream.
+
+    Each sample goes to the cycle whose clock window holds it and counts only if
+    it arrived by that cycle's run time; every cycle is computed in isolation
+    (the run time is part of every key). Output: ``run_ts, name, clock, value``.
+    """
+    history, items, catalog = _tables(spark, data_dir)
+    s0 = epoch(start)
+    c = cycle_of(F.col("clock"), s0, period, delay)
+    run = F.lit(s0) + c * F.lit(period)
+    taken = (history.where((c >= 1) & (F.col("recv_clock") <= run))
+             .withColumn("run", run).select("itemid", "clock", "value", "run"))
+    rows = ex.join_samples(taken, ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC]))
+    u = se.utilisation(se.volume_samples(rows, ["run"]), ["run"], 3600, 4)
+    return u.select(F.timestamp_seconds("run").alias("run_ts"), "name", "clock", "value")

@@ -40,7 +40,7 @@ def append_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     w.parquet(path)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_col: str = "batch_id",
+def write_batch_partition(df: DataFrame, path: str, *, batch_col: str = "batch_id",
                           partition_by: Sequence[str] = ()) -> None:
     """Idempotent write of one micro-batch: replaces only the partitions it writes.
 
