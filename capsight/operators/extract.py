@@ -29,9 +29,11 @@ def catalog_items(items: DataFrame, catalog: DataFrame, hosts: Iterable[int] | N
     cat = catalog
     if metrics is not None:
         cat = cat.where(F.col("metric").isin(list(metrics)))
-    cat = broadcast_if_small(cat.select("metric", "pattern"), 10_000)
+    # A pattern match is a non-equi join: the planner broadcasts the catalog when its
+    # size estimate is under the broadcast threshold (a nested-loop join over a
+    # handful of patterns per item).
     joined = it.select("itemid", "hostid", "snmp_oid", "name").join(
-        cat, F.expr("snmp_oid LIKE pattern"), "inner")
+        cat.select("metric", "pattern"), F.expr("snmp_oid LIKE pattern"), "inner")
     return joined.select("itemid", "hostid", "metric", "name")
 
 
@@ -43,13 +45,18 @@ def clock_filter(samples: DataFrame, clock_range: tuple[int, int] | None) -> Dat
     return samples.where(F.col("clock").between(int(lo), int(hi)))
 
 
-def join_samples(samples: DataFrame, item_rows: DataFrame) -> DataFrame:
+def join_samples(samples: DataFrame, item_rows: DataFrame, check_size: bool = True) -> DataFrame:
     """Inner join of samples to (possibly repeated) item rows on ``itemid``.
 
-    The item side is a dimension and is broadcast after a size check; a larger
-    side stays a shuffle join whose hot items adaptive execution splits.
+    The item side is a dimension, but its size estimate after the pattern join is
+    unreliable (a nested-loop join multiplies estimates), so by default its rows
+    are counted and it is broadcast only under a row bound; beyond it the join
+    stays a sort-merge join whose hot-item partitions adaptive execution splits.
+    ``check_size=False`` leaves the choice to the planner's estimate.
     """
-    return samples.join(broadcast_if_small(item_rows), "itemid", "inner")
+    if check_size:
+        item_rows = broadcast_if_small(item_rows)
+    return samples.join(item_rows, "itemid", "inner")
 
 
 def extract_samples(history: DataFrame, items: DataFrame, catalog: DataFrame,

@@ -16,7 +16,6 @@ from capsight.functions.scalar import DEFAULT_THRESHOLD, TOTAL_METRIC, USED_METR
 from capsight.operators import alerts as al
 from capsight.operators import extract as ex
 from capsight.operators import series as se
-from capsight.operators.joins import broadcast_if_small
 from capsight.session import prepare
 from capsight.sources import tables as tb
 
@@ -95,7 +94,7 @@ def monitored_samples(spark: SparkSession, data_dir: str, metrics=None) -> DataF
     prepare(spark)
     hosts = (tb.monitored_hosts(spark, data_dir).where(F.col("status") == 0)
              .select("hostid").distinct())
-    items = tb.monitored_items(spark, data_dir).join(broadcast_if_small(hosts), "hostid", "left_semi")
+    items = tb.monitored_items(spark, data_dir).join(hosts, "hostid", "left_semi")
     return ex.extract_samples(tb.history_uint(spark, data_dir), items,
                               tb.metric_catalog(spark, data_dir), None, None, metrics)
 

@@ -71,6 +71,8 @@ class RecurringIngest:
         roles = ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC])
         self.roles = broadcast_if_small(roles.select("itemid", "metric", "name"))
         self.base_store = base_store
+        # Coverage after the last batch this object processed: (batch_id, covered poll).
+        self._last = None
         if base_store is not None and not st.path_exists(spark, self.paths["base"]):
             hour_partials(base_store).write.parquet(self.paths["base"])
 
@@ -103,6 +105,14 @@ class RecurringIngest:
         return int(gaps.agg(F.min("poll")).first()[0]) - 1
 
     def process_batch(self, df: DataFrame, batch_id: int) -> None:
+        # The batch's rows feed four outputs; read the landed files once.
+        df = df.persist()
+        try:
+            self._process(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
         bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
         polls = df.select(self._poll_index(F.col("poll_ts")).alias("poll")).distinct()
@@ -128,8 +138,14 @@ class RecurringIngest:
         st.write_batch_partition(counts.select("*", run_date, bid), self.paths["pending_log"],
                                  partition_by=["run_date"])
 
-        prev = self._covered(F.col("batch_id") < int(batch_id)) if batch_id > 0 else 0
+        if batch_id == 0:
+            prev = 0
+        elif self._last is not None and self._last[0] == batch_id - 1:
+            prev = self._last[1]
+        else:
+            prev = self._covered(F.col("batch_id") < int(batch_id))
         now = self._covered(F.col("batch_id") <= int(batch_id))
+        self._last = (batch_id, now)
         lo, hi = s0 + prev * p, s0 + now * p
         if hi <= lo:
             return
