@@ -72,6 +72,8 @@ def append_csv(df: DataFrame, path: str) -> None:
      .option("timestampFormat", CSV_TS_FORMAT)
      .option("quoteAll", False)
      .option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -87,6 +89,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
            .option("timestampFormat", CSV_TS_FORMAT)
            .option("escape", '"')
            .option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False)
            .option("mode", "PERMISSIVE")
            .csv(path))
     is_header = F.col("clock").isNull() & F.col("value").isNull() & (F.col("name") == "name")
