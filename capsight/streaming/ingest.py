@@ -64,9 +64,9 @@ class RecurringIngest:
         self.out = out.rstrip("/")
         self.paths = {k: f"{self.out}/{k}" for k in
                       ("store", "outbox", "late", "ingest_log", "consolidated")}
-        self.paths["polls"] = f"{self.out}/state/polls"
-        self.paths["pending"] = f"{self.out}/state/pending"
-        self.paths["pending_log"] = f"{self.out}/state/pending_log"
+        # One state table holds three record types (``rec``): the polls a batch saw,
+        # its on-time bucket sums per cycle, and its sample counts per cycle and metric.
+        self.paths["state"] = f"{self.out}/state/records"
         self.paths["base"] = f"{self.out}/state/base_partials"
         roles = ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC])
         self.roles = broadcast_if_small(roles.select("itemid", "metric", "name"))
@@ -96,10 +96,9 @@ class RecurringIngest:
 
     def _covered(self, batch_filter: F.Column) -> int:
         """Largest poll index P such that polls 1..P have all been seen."""
-        if not st.path_exists(self.spark, self.paths["polls"]):
+        if not st.path_exists(self.spark, self.paths["state"]):
             return 0
-        polls = (self.spark.read.parquet(self.paths["polls"]).where(batch_filter)
-                 .select("poll").distinct())
+        polls = (self._state("poll").where(batch_filter).select("poll").distinct())
         seen = polls.unionByName(self.spark.range(1).select(F.lit(0).cast("long").alias("poll")))
         gaps = seen.select((F.col("poll") + 1).alias("poll")).join(seen, "poll", "left_anti")
         return int(gaps.agg(F.min("poll")).first()[0]) - 1
@@ -112,11 +111,14 @@ class RecurringIngest:
         finally:
             df.unpersist()
 
+    def _state(self, rec: str) -> DataFrame:
+        s = self.spark.read.schema(STATE_SCHEMA).parquet(self.paths["state"])
+        return s.where(F.col("rec") == rec)
+
     def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
         bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
         polls = df.select(self._poll_index(F.col("poll_ts")).alias("poll")).distinct()
-        st.write_batch_partition(polls.select("poll", bid), self.paths["polls"])
 
         s0, p, d = self.start_s, self.period, self.delay
         cyc = F.ceil((F.col("clock") + F.lit(d) - F.lit(s0)) / F.lit(p)).cast("long")
@@ -129,13 +131,13 @@ class RecurringIngest:
         st.write_batch_partition(late.select("*", bid), self.paths["late"])
 
         ok = rows.where(on_time)
-        run_date = F.to_date(F.timestamp_seconds("run")).alias("run_date")
         tagged = se.volume_samples(ok.select("metric", "name", "clock", "value", "run"), ["run"])
-        partial = (se.bucket_sums(tagged, ["run", "has_vol", "vkey", "kind", "name"], 3600)
-                   .select("*", run_date, bid))
-        st.write_batch_partition(partial, self.paths["pending"], partition_by=["run_date"])
+        partial = se.bucket_sums(tagged, ["run", "has_vol", "vkey", "kind", "name"], 3600)
         counts = ok.groupBy("run", "metric").agg(F.count(F.lit(1)).alias("rows"))
-        st.write_batch_partition(counts.select("*", run_date, bid), self.paths["pending_log"],
+        state = (_as_state(polls.withColumn("rec", F.lit("poll")))
+                 .unionByName(_as_state(partial.withColumn("rec", F.lit("bucket"))))
+                 .unionByName(_as_state(counts.withColumn("rec", F.lit("count")))))
+        st.write_batch_partition(state.select("*", bid), self.paths["state"],
                                  partition_by=["run_date"])
 
         if batch_id == 0:
@@ -152,7 +154,7 @@ class RecurringIngest:
         dates = F.col("run_date").between(F.to_date(F.timestamp_seconds(F.lit(lo + p))),
                                           F.to_date(F.timestamp_seconds(F.lit(hi))))
         window = (F.col("run") > F.lit(lo)) & (F.col("run") <= F.lit(hi))
-        pend = (spark.read.parquet(self.paths["pending"]).where(dates & window)
+        pend = (self._state("bucket").where(dates & window)
                 .groupBy("run", "has_vol", "vkey", "kind", "name", "bucket")
                 .agg(F.sum("_sum").alias("_sum"), F.sum("samples").alias("samples"))
                 .withColumn("value", F.col("_sum").cast("double") / F.col("samples")))
@@ -171,7 +173,7 @@ class RecurringIngest:
                              "n_points", "message")
         st.write_batch_partition(outbox.select("*", bid), self.paths["outbox"])
 
-        log = (spark.read.parquet(self.paths["pending_log"]).where(dates & window)
+        log = (self._state("count").where(dates & window)
                .groupBy("run", "metric").agg(F.sum("rows").alias("rows")))
         cycles = spark.range(prev + 1, now + 1).select(
             (F.lit(s0) + F.col("id") * F.lit(p)).alias("run"))
@@ -226,6 +228,40 @@ class RecurringIngest:
         return consolidate_partials(parts)
 
 
+STATE_SCHEMA = T.StructType([
+    T.StructField("rec", T.StringType()),
+    T.StructField("poll", T.LongType()),
+    T.StructField("run", T.LongType()),
+    T.StructField("has_vol", T.BooleanType()),
+    T.StructField("vkey", T.StringType()),
+    T.StructField("kind", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("bucket", T.LongType()),
+    T.StructField("_sum", T.LongType()),
+    T.StructField("samples", T.LongType()),
+    T.StructField("metric", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("run_date", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def _as_state(df: DataFrame) -> DataFrame:
+    """Project a state record onto the common state columns (absent ones NULL)."""
+    cols = []
+    for f in STATE_SCHEMA.fields:
+        if f.name == "batch_id":
+            continue
+        if f.name == "run_date":
+            cols.append(F.to_date(F.timestamp_seconds("run")).alias("run_date") if "run" in df.columns
+                        else F.lit(None).cast("date").alias("run_date"))
+        elif f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
 def hour_partials(store: DataFrame) -> DataFrame:
     """Mergeable hourly partials of a utilisation store: ``name, bucket, vsum, vcnt, rows``."""
     s = F.unix_seconds("clock")
