@@ -52,12 +52,15 @@ class RecurringIngest:
     ``out`` receives ``store``, ``outbox``, ``late``, ``ingest_log`` and the
     job's own ``state``. With ``base_store`` (a utilisation store DataFrame), the
     job also keeps a consolidated hourly table current (``consolidated``).
+    ``after_batch(ingest, batch_id, new_rows)``, when given, runs after every
+    micro-batch that finalised cycles, for example a retrain-and-forecast cycle
+    over ``ingest.consolidated()``.
     """
 
     def __init__(self, spark: SparkSession, items: DataFrame, catalog: DataFrame, out: str,
                  start: int, period: int = 600, delay: int = 60,
                  hosts: Iterable[int] | None = (10281,), threshold: float = DEFAULT_THRESHOLD,
-                 base_store: DataFrame | None = None):
+                 base_store: DataFrame | None = None, after_batch=None):
         self.spark = spark
         self.start_s, self.period, self.delay = int(start), int(period), int(delay)
         self.threshold = threshold
@@ -71,6 +74,7 @@ class RecurringIngest:
         roles = ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC])
         self.roles = broadcast_if_small(roles.select("itemid", "metric", "name"))
         self.base_store = base_store
+        self.after_batch = after_batch
         # Coverage after the last batch this object processed: (batch_id, covered poll).
         self._last = None
         if base_store is not None and not st.path_exists(spark, self.paths["base"]):
@@ -185,6 +189,8 @@ class RecurringIngest:
 
         if self.base_store is not None:
             self._merge_consolidated(stored)
+        if self.after_batch is not None:
+            self.after_batch(self, batch_id, stored)
 
     # -- consolidated table ---------------------------------------------------
     def _merge_consolidated(self, new_rows: DataFrame) -> None:

@@ -63,3 +63,26 @@ def test_stream_matches_batch_replay_and_survives_restart(spark):
     again.start(f"{root}/landing", f"{root}/ckpt", max_files=2).awaitTermination()
     assert again.store().count() == got.count()
     assert os.path.isdir(f"{root}/out/store")
+
+
+def test_forecast_cycle_runs_after_each_batch(spark):
+    root = tempfile.mkdtemp(prefix="capsight-stream-hook-")
+    hist, items, catalog = _tables(spark, root)
+    _land(spark, hist, f"{root}/landing", 4)
+    base = spark.createDataFrame([], "clock timestamp, value double, name string")
+    seen = []
+
+    def cycle(ingest, batch_id, new_rows):
+        import datetime as dt
+
+        from capsight.models.network import NetConfig
+        from capsight.plans.model_jobs import run_forecast_cycle
+        run_ts = dt.datetime(2026, 8, 3, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=10 * batch_id)
+        summary = run_forecast_cycle(spark, ingest.consolidated(), run_ts,
+                                     NetConfig(filters=2, kernel=3, units1=3, units2=3), 2,
+                                     out=f"{root}/cycle")
+        seen.append((batch_id, summary.count()))
+
+    ing = RecurringIngest(spark, items, catalog, f"{root}/out", S0, base_store=base, after_batch=cycle)
+    ing.start(f"{root}/landing", f"{root}/ckpt", max_files=2).awaitTermination()
+    assert seen and all(n == 1 for _, n in seen)
