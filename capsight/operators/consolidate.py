@@ -43,9 +43,10 @@ def consolidate(store: DataFrame, step: int = 3600, keys=("name",)) -> DataFrame
 
 def store_profile(store: DataFrame, step: int = 3600) -> DataFrame:
     """Per series: rows, repeats, nulls, sub-hourly rows, extent, covered and missing hours."""
+    # Distinct rows, then hours, then series: each step aggregates partially before it
+    # shuffles, so a series with a large share of the store is never one task's input.
     exact = (store.groupBy("name", "clock", "value").agg(F.count(F.lit(1)).alias("k"))
-             .withColumn("bucket", _hour(F.col("clock"), step))
-             .repartition("name"))
+             .withColumn("bucket", _hour(F.col("clock"), step)))
     per_hour = exact.groupBy("name", "bucket").agg(
         F.sum("k").alias("rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
