@@ -45,10 +45,12 @@ def write_batch_partition(df: DataFrame, path: str, *, batch_col: str = "batch_i
     """Idempotent write of one micro-batch: replaces only the partitions it writes.
 
     Streaming sinks call this with a ``batch_id`` column, so a replayed batch
-    overwrites its own earlier output instead of doubling it.
+    overwrites its own earlier output instead of doubling it. ``partition_by``
+    columns come first in the folder layout, so readers can list one value's
+    folder without listing every batch.
     """
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col, *partition_by).parquet(path))
+     .partitionBy(*partition_by, batch_col).parquet(path))
 
 
 def append_ratio_rows(df: DataFrame, path: str, metric: str) -> None:

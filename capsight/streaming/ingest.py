@@ -27,6 +27,7 @@ from the checkpoint neither loses nor repeats a cycle.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,9 +116,20 @@ class RecurringIngest:
         finally:
             df.unpersist()
 
-    def _state(self, rec: str) -> DataFrame:
-        s = self.spark.read.schema(STATE_SCHEMA).parquet(self.paths["state"])
-        return s.where(F.col("rec") == rec)
+    def _state(self, rec: str, dates=None) -> DataFrame:
+        """State records of one type; with ``dates``, only those days' folders are listed."""
+        root = self.paths["state"]
+        if rec == "poll":
+            folders = [f"{root}/run_date=__HIVE_DEFAULT_PARTITION__"]
+        elif dates is not None:
+            folders = [f"{root}/run_date={d.isoformat()}" for d in dates]
+        else:
+            folders = [root]
+        folders = [f for f in folders if st.path_exists(self.spark, f)]
+        reader = self.spark.read.schema(STATE_SCHEMA).option("basePath", root)
+        if not folders:
+            return self.spark.createDataFrame([], STATE_SCHEMA)
+        return reader.parquet(*folders).where(F.col("rec") == rec)
 
     def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -158,7 +170,8 @@ class RecurringIngest:
         dates = F.col("run_date").between(F.to_date(F.timestamp_seconds(F.lit(lo + p))),
                                           F.to_date(F.timestamp_seconds(F.lit(hi))))
         window = (F.col("run") > F.lit(lo)) & (F.col("run") <= F.lit(hi))
-        pend = (self._state("bucket").where(dates & window)
+        days = _days(lo + p, hi)
+        pend = (self._state("bucket", days).where(dates & window)
                 .groupBy("run", "has_vol", "vkey", "kind", "name", "bucket")
                 .agg(F.sum("_sum").alias("_sum"), F.sum("samples").alias("samples"))
                 .withColumn("value", F.col("_sum").cast("double") / F.col("samples")))
@@ -177,7 +190,7 @@ class RecurringIngest:
                              "n_points", "message")
         st.write_batch_partition(outbox.select("*", bid), self.paths["outbox"])
 
-        log = (self._state("count").where(dates & window)
+        log = (self._state("count", days).where(dates & window)
                .groupBy("run", "metric").agg(F.sum("rows").alias("rows")))
         cycles = spark.range(prev + 1, now + 1).select(
             (F.lit(s0) + F.col("id") * F.lit(p)).alias("run"))
@@ -252,6 +265,13 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
+def _days(lo: int, hi: int) -> list:
+    """UTC dates from epoch second ``lo`` to ``hi``, both included."""
+    first = dt.datetime.fromtimestamp(lo, dt.timezone.utc).date()
+    last = dt.datetime.fromtimestamp(hi, dt.timezone.utc).date()
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
 def _as_state(df: DataFrame) -> DataFrame:
     """Project a state record onto the common state columns (absent ones NULL)."""
     cols = []
