@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from capsight.operators import alerts as al
 from capsight.operators import quality as qu
