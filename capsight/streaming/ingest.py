@@ -68,8 +68,9 @@ class RecurringIngest:
         self.out = out.rstrip("/")
         self.paths = {k: f"{self.out}/{k}" for k in
                       ("store", "outbox", "late", "ingest_log", "consolidated")}
-        # One state table holds three record types (``rec``): the polls a batch saw,
-        # its on-time bucket sums per cycle, and its sample counts per cycle and metric.
+        # One state table holds three record types (``rec``): the polls a batch saw
+        # (filed under the poll's day), its on-time bucket sums per cycle, and its
+        # sample counts per cycle and metric (both filed under the cycle's day).
         self.paths["state"] = f"{self.out}/state/records"
         self.paths["base"] = f"{self.out}/state/base_partials"
         roles = ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC])
@@ -99,12 +100,24 @@ class RecurringIngest:
         return F.greatest(F.lit(1).cast("long"),
                           F.ceil((ts - F.lit(self.start_s)) / F.lit(self.period)).cast("long"))
 
-    def _covered(self, batch_filter: F.Column) -> int:
-        """Largest poll index P such that polls 1..P have all been seen."""
-        if not st.path_exists(self.spark, self.paths["state"]):
-            return 0
-        polls = (self._state("poll").where(batch_filter).select("poll").distinct())
-        seen = polls.unionByName(self.spark.range(1).select(F.lit(0).cast("long").alias("poll")))
+    def _covered(self, batch_filter: F.Column, above: int = 0) -> int:
+        """Largest poll index P such that polls 1..P have all been seen.
+
+        ``above`` is a poll index known to be covered already; only poll records
+        of its day and later are listed and read.
+        """
+        root = f"{self.paths['state']}/rec=poll"
+        first_day = _days(self.start_s + (above + 1) * self.period,
+                          self.start_s + (above + 1) * self.period)[0]
+        days = sorted(n.split("=", 1)[1] for n in st.list_dirs(self.spark, root)
+                      if n.startswith("run_date="))
+        days = [d for d in days if d >= first_day.isoformat()]
+        if not days:
+            return above
+        polls = (self.spark.read.schema(STATE_SCHEMA).option("basePath", self.paths["state"])
+                 .parquet(*[f"{root}/run_date={d}" for d in days])
+                 .where(batch_filter & (F.col("poll") > above)).select("poll").distinct())
+        seen = polls.unionByName(self.spark.range(1).select(F.lit(above).cast("long").alias("poll")))
         gaps = seen.select((F.col("poll") + 1).alias("poll")).join(seen, "poll", "left_anti")
         return int(gaps.agg(F.min("poll")).first()[0]) - 1
 
@@ -119,17 +132,15 @@ class RecurringIngest:
     def _state(self, rec: str, dates=None) -> DataFrame:
         """State records of one type; with ``dates``, only those days' folders are listed."""
         root = self.paths["state"]
-        if rec == "poll":
-            folders = [f"{root}/run_date=__HIVE_DEFAULT_PARTITION__"]
-        elif dates is not None:
-            folders = [f"{root}/run_date={d.isoformat()}" for d in dates]
+        if dates is not None:
+            folders = [f"{root}/rec={rec}/run_date={d.isoformat()}" for d in dates]
         else:
-            folders = [root]
+            folders = [f"{root}/rec={rec}"]
         folders = [f for f in folders if st.path_exists(self.spark, f)]
-        reader = self.spark.read.schema(STATE_SCHEMA).option("basePath", root)
         if not folders:
             return self.spark.createDataFrame([], STATE_SCHEMA)
-        return reader.parquet(*folders).where(F.col("rec") == rec)
+        return (self.spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*folders)
+                .where(F.col("rec") == rec))
 
     def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -150,11 +161,12 @@ class RecurringIngest:
         tagged = se.volume_samples(ok.select("metric", "name", "clock", "value", "run"), ["run"])
         partial = se.bucket_sums(tagged, ["run", "has_vol", "vkey", "kind", "name"], 3600)
         counts = ok.groupBy("run", "metric").agg(F.count(F.lit(1)).alias("rows"))
-        state = (_as_state(polls.withColumn("rec", F.lit("poll")))
+        poll_time = (F.lit(s0) + F.col("poll") * F.lit(p)).alias("run")
+        state = (_as_state(polls.select("poll", poll_time).withColumn("rec", F.lit("poll")))
                  .unionByName(_as_state(partial.withColumn("rec", F.lit("bucket"))))
                  .unionByName(_as_state(counts.withColumn("rec", F.lit("count")))))
         st.write_batch_partition(state.select("*", bid), self.paths["state"],
-                                 partition_by=["run_date"])
+                                 partition_by=["rec", "run_date"])
 
         if batch_id == 0:
             prev = 0
@@ -162,7 +174,7 @@ class RecurringIngest:
             prev = self._last[1]
         else:
             prev = self._covered(F.col("batch_id") < int(batch_id))
-        now = self._covered(F.col("batch_id") <= int(batch_id))
+        now = self._covered(F.col("batch_id") <= int(batch_id), above=prev)
         self._last = (batch_id, now)
         lo, hi = s0 + prev * p, s0 + now * p
         if hi <= lo:
