@@ -129,7 +129,8 @@ def volume_buckets(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600
 
 
 def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
-                decimals: int = 4, partitions: int | None = None) -> DataFrame:
+                decimals: int = 4, partitions: int | None = None,
+                as_of_chunk: int | None = None) -> DataFrame:
     """Regular utilisation series from tagged used and capacity samples.
 
     For every series (``keys..., name``): one row per step from its first to its
@@ -138,15 +139,28 @@ def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
     step (a backward as-of match on the volume), rounded half to even; NULL without
     such a capacity or when it is 0; never clamped.
 
+    ``as_of_chunk`` (seconds) splits each volume's as-of window into time chunks,
+    for volumes shared by very many series (see ``utilisation_from_buckets``).
+
     Output: ``keys..., name, volume, clock (timestamp), value, filled, used, capacity``.
     """
     return utilisation_from_buckets(volume_buckets(tagged, keys, step), keys, step, decimals,
-                                    partitions)
+                                    partitions, as_of_chunk)
 
 
 def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int = 3600,
-                             decimals: int = 4, partitions: int | None = None) -> DataFrame:
-    """The grid, as-of and ratio steps of :func:`utilisation` over ``volume_buckets`` rows."""
+                             decimals: int = 4, partitions: int | None = None,
+                             as_of_chunk: int | None = None) -> DataFrame:
+    """The grid, as-of and ratio steps of :func:`utilisation` over ``volume_buckets`` rows.
+
+    By default one exchange by volume serves both windows. With ``as_of_chunk``
+    the grid is built per series and the as-of match runs per volume and time
+    chunk; the capacity in force at each chunk's start comes from a small table
+    of one row per volume and chunk. No task then holds more than one chunk of a
+    volume, at the price of one more exchange of the hourly rows.
+    """
+    if as_of_chunk:
+        return _utilisation_chunked(b, list(keys), _check_step(step), decimals, int(as_of_chunk))
     keys = list(keys)
     step = _check_step(step)
     part = keys + ["has_vol", "vkey"]
@@ -177,3 +191,45 @@ def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int =
         F.col("value").alias("used"),
         "capacity",
     )
+
+
+def _ratio_columns(g: DataFrame, keys: list, decimals: int) -> DataFrame:
+    ratio = F.when(F.col("capacity") != 0, F.col("value") / F.col("capacity"))
+    return g.select(
+        *keys, "name",
+        F.when(F.col("has_vol"), F.col("vkey")).alias("volume"),
+        epoch_to_ts(F.col("clock")).alias("clock"),
+        round_half_even(ratio, decimals).alias("value"),
+        "filled",
+        F.col("value").alias("used"),
+        "capacity",
+    )
+
+
+def _utilisation_chunked(b: DataFrame, keys: list, step: int, decimals: int,
+                         chunk: int) -> DataFrame:
+    part = keys + ["has_vol", "vkey"]
+    w_series = Window.partitionBy(*part, "kind", "name").orderBy("bucket")
+    seq = F.when(F.col("kind") == 1,
+                 F.sequence(F.col("bucket"), F.coalesce(F.col("_next") - F.lit(step), F.col("bucket")),
+                            F.lit(step).cast("long"))).otherwise(F.array(F.col("bucket")))
+    g = (b.withColumn("_next", F.lead("bucket").over(w_series))
+         .select(*part, "kind", "name", "value", F.posexplode(seq).alias("_i", "clock"))
+         .withColumn("filled", F.col("_i") > 0)
+         .withColumn("_chunk", F.floor(F.col("clock") / F.lit(chunk)).cast("long")))
+    # Capacity in force when each chunk starts: the last capacity of any earlier chunk.
+    chunks = g.select(*part, "_chunk").distinct()
+    last_in_chunk = (g.where(F.col("kind") == 0).groupBy(*part, "_chunk")
+                     .agg(F.max_by("value", "clock").alias("_clast")))
+    w_prev = (Window.partitionBy(*part).orderBy("_chunk")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carry = (chunks.join(last_in_chunk, part + ["_chunk"], "left")
+             .withColumn("_carry", F.last("_clast", ignorenulls=True).over(w_prev))
+             .select(*part, "_chunk", "_carry"))
+    w_in = (Window.partitionBy(*part, "_chunk").orderBy("clock", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cap_in = F.last(F.when(F.col("kind") == 0, F.col("value")), ignorenulls=True).over(w_in)
+    g = (g.join(carry, part + ["_chunk"], "left")
+         .withColumn("capacity", F.coalesce(cap_in, F.col("_carry")))
+         .where(F.col("kind") == 1))
+    return _ratio_columns(g, keys, decimals)

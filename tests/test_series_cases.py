@@ -136,3 +136,30 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = se.utilisation(se.volume_samples(df.repartition(1)))
     b = se.utilisation(se.volume_samples(df.repartition(7)), partitions=3)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_chunked_as_of_equals_volume_window(spark, folder):
+    import os
+
+    from capsight.plans import monitoring as mon
+    from capsight.sources import tables as tb
+    from tests.conftest import data_root
+    d = os.path.join(data_root(), folder)
+    s = ex.extract_samples(tb.history_uint(spark, d), tb.monitored_items(spark, d),
+                           tb.metric_catalog(spark, d), (10281,), None,
+                           ["vol_size_used", "vol_size_total"])
+    a = se.utilisation(se.volume_samples(s))
+    for chunk in (3600, 6 * 3600, 86400):
+        b = se.utilisation(se.volume_samples(s), as_of_chunk=chunk)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, chunk
+    assert a.count() == mon.utilisation_series(spark, d).count()
+
+
+def test_chunked_as_of_carries_capacity_across_chunks(spark):
+    rows = [("vol_size_total", CAP, T0, 100), ("vol_size_used", USED, T0 + 3 * 86400, 40),
+            ("vol_size_used", USED, T0 + 3 * 86400 + 7200, 60), ("vol_size_total", CAP, T0 + 3 * 86400 + 3600, 0)]
+    df = spark.createDataFrame(rows, EXTRACTED)
+    got = sorted((r["clock"], r["value"]) for r in
+                 se.utilisation(se.volume_samples(df), as_of_chunk=86400).collect())
+    assert [v for _, v in got] == [0.4, None, None]
