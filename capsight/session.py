@@ -24,6 +24,10 @@ def build_session(master: str = "local[*]", app: str = "capsight",
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # One BLAS thread per Python worker: grouped model fits already run one per task.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
     )
     for k, v in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(k, v)
