@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capsight.llm import exact_dedup, sharding
+from capsight.llm import decontamination, exact_dedup, sharding
 from capsight.llm.frames import documents
 
 
@@ -16,3 +16,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its place in one of 24 shards of near-equal bytes."""
     return sharding.shard_documents(documents(spark, data_dir), shards=24)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated(
+        documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
