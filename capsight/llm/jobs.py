@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from capsight.llm import decontamination, exact_dedup, sharding
+from capsight.llm import decontamination, exact_dedup, near_dedup, sharding
 from capsight.llm.frames import documents
 
 
@@ -22,3 +22,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, also with other numbers, names or units."""
     return decontamination.contaminated(
         documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share 80 % of their 5-word n-grams."""
+    return near_dedup.near_duplicates(documents(spark, data_dir)).drop("set_id")
