@@ -27,7 +27,9 @@ from capsight.llm.words import mix, ngram_hashes, word_hashes
 NGRAM = 5
 #: Counters of n-gram frequency. They only set the order in which n-grams are tried: any order
 #: gives the same result, a good one fewer comparisons.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 22
+#: N-grams among which a task looks for repeated ones at a time.
+CHUNK = 4_000_000
 #: Bits of the filter that picks the texts whose n-gram sets are built for comparison.
 FILTER_BITS = 1 << 24
 #: Ranges of hash values in which the suffix filter counts n-grams.
@@ -48,28 +50,35 @@ def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams % np.uint64(COUNTERS)).astype(np.int64)
 
 
+def _repeated(waiting: list[np.ndarray]) -> pa.RecordBatch:
+    grams, n = np.unique(np.concatenate(waiting), return_counts=True)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(_counter(grams[n > 1])), pa.array(n[n > 1])], ["counter", "n"])
+
+
 def _count_grams(batches):
-    """Count the n-grams of one task per counter."""
-    counts, waiting, size = np.zeros(COUNTERS, dtype=np.int64), [], 0
+    """Count the n-grams that several documents of a chunk share."""
+    waiting, size = [], 0
     for batch in batches:
         for grams in _sets(batch.column("text")):
             waiting.append(grams)
             size += len(grams)
-            if size > 1_000_000:
-                counts += np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS)
+            if size > CHUNK:
+                yield _repeated(waiting)
                 waiting, size = [], 0
     if waiting:
-        counts += np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+        yield _repeated(waiting)
 
 
 def gram_frequencies(docs: DataFrame) -> np.ndarray:
-    """Counters over all n-grams of all documents, ``COUNTERS`` numbers at any size."""
+    """How frequent n-grams are over all documents, in ``COUNTERS`` numbers at any size.
+
+    An n-gram that no two documents near each other share counts as rare.
+    """
     rows = (docs.select(text_or_empty().alias("text"))
             .mapInArrow(_count_grams, "counter long, n long")
-            .groupBy("counter").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(COUNTERS, dtype=np.int64)
+            .groupBy("counter").agg(F.least(F.sum("n"), F.lit(65535)).alias("n")).toArrow())
+    counts = np.zeros(COUNTERS, dtype=np.uint16)
     counts[rows["counter"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
@@ -109,6 +118,12 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return _enough(F.least(one[0] - one[1], two[0] - two[1]), one[0], two[0], percent)
 
 
+def _ordered(x: str, y: str) -> list[Column]:
+    """Two sets as one pair (a, b), whichever way round they met."""
+    return [F.least(f"{x}.set_id", f"{y}.set_id").alias("a"),
+            F.greatest(f"{x}.set_id", f"{y}.set_id").alias("b")]
+
+
 def _set_rows(chosen: np.ndarray):
     """The n-gram sets of the texts that the filter lets through, with counts per range."""
     def run(batches):
@@ -130,12 +145,13 @@ def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: i
     pairs = written(pairs.distinct(), "candidate-pairs")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = prefixes.where("prefix is not null").join(wanted, "set_id", "left_semi")
+    holders = (prefixes.where("prefix is not null").join(wanted, "set_id", "left_semi")
+               .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
     chosen = np.zeros(FILTER_BITS, dtype=bool)
     chosen[holders.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
     sets = (docs.select("doc_id", bit, text_or_empty().alias("text"))
             .mapInArrow(_set_rows(chosen), "set_id long, grams array<long>, ranges array<long>"))
-    sets = written(sets.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "gram-sets")
+    sets = written(sets, "gram-sets")
     one, two = (sets.select(F.col("set_id").alias(x), F.struct("grams", "ranges").alias(f"of_{x}"))
                 for x in "ab")
     shared_at_most = F.aggregate(
@@ -145,7 +161,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: i
     return (pairs.join(one, "a").join(two, "b")
             .where(_enough(shared_at_most, *sizes, percent))
             .where(_enough(F.size(F.array_intersect("of_a.grams", "of_b.grams")), *sizes, percent))
-            .select("a", "b"))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -166,24 +182,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         postings.withColumns({
             "hub": F.min(F.struct("pos", "n", "set_id")).over(same_gram),
             "several": F.min("set_id").over(same_gram) != F.max("set_id").over(same_gram)})
-        .where("several").drop("several"), "shared-grams")
+        .where("several").drop("several").distinct(), "shared-grams")
 
-    own = F.struct("set_id", "n", "pos").alias("own")
-    to_hubs = (shared.select(own, "hub").where("own.set_id != hub.set_id")
-               .where(_may_link("own", "hub", percent))
-               .select(F.least("own.set_id", "hub.set_id").alias("a"),
-                       F.greatest("own.set_id", "hub.set_id").alias("b")))
+    own = F.struct("set_id", "n", "pos")
+    to_hubs = (shared.select(own.alias("own"), "hub").where("own.set_id != hub.set_id")
+               .where(_may_link("own", "hub", percent)).select(_ordered("own", "hub")))
     links = _verified(to_hubs, docs, prefixes, percent)
     roots = components(links)
 
     known = (shared.join(roots, shared["set_id"] == roots["node"], "left")
-             .select("gram", own, F.coalesce("root", "set_id").alias("root"),
-                     (F.col("set_id") == F.col("hub.set_id")).alias("is_hub")).where("not is_hub"))
+             .where(F.col("set_id") != F.col("hub.set_id"))
+             .select("gram", own.alias("own"), F.coalesce("root", "set_id").alias("root")))
     left = known.select("gram", F.col("own").alias("x"), F.col("root").alias("x_root"))
     right = known.select("gram", F.col("own").alias("y"), F.col("root").alias("y_root"))
     rest = (left.join(right, "gram").where("x_root < y_root").where(_may_link("x", "y", percent))
-            .select(F.least("x.set_id", "y.set_id").alias("a"),
-                    F.greatest("x.set_id", "y.set_id").alias("b")))
+            .select(_ordered("x", "y")))
     more = _verified(rest, docs, prefixes, percent)
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
