@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from capsight.llm import decontamination, exact_dedup, near_dedup, sharding
+from capsight.llm import (
+    decontamination,
+    exact_dedup,
+    language_id,
+    near_dedup,
+    quality,
+    secret_scan,
+    sharding,
+)
 from capsight.llm.frames import documents
 
 
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """The content of a public tokenizer file; ``folder`` defaults to TOKENIZER_DIR."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all documents with its text."""
     return exact_dedup.exact_duplicates(documents(spark, data_dir))
@@ -27,3 +43,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of documents that share 80 % of their 5-word n-grams."""
     return near_dedup.near_duplicates(documents(spark, data_dir)).drop("set_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its quality score, learned from the labelled ones."""
+    docs = documents(spark, data_dir)
+    return quality.score(docs, quality.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its language, learned from two thirds of the documents."""
+    docs, ranks = documents(spark, data_dir), vocabulary_file("byte_bpe_multi_50k.tiktoken")
+    languages, model = language_id.learn(docs.where(~language_id.held_out()), ranks)
+    return language_id.identify(docs, ranks, languages, model).drop("text_key")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the secrets in its text."""
+    return secret_scan.find_secrets(documents(spark, data_dir))
