@@ -179,3 +179,22 @@ def exact_duplicates(docs: DataFrame, rows_per_slice: int = 40_000) -> DataFrame
         F.col("copies").alias("group_size"),
         (F.col("keep_row") == F.col("of_row")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def drop_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns.
+
+    Of rows that repeat both text and doc_id but differ elsewhere, any one stays.
+    """
+    key = F.sha2(text_or_empty(), 256)
+    found = exact_duplicates(docs)
+    by_row = written(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).agg(
+        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
+        .where("not _kept or _rows > 1"), "copies")
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_sha"))
+    stay = docs.join(by_row, same, "left_anti")
+    repeated = by_row.where("_kept")
+    if repeated.isEmpty():
+        return stay
+    once = docs.join(repeated, same).dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    return stay.unionByName(once)

@@ -12,6 +12,9 @@ from capsight.llm import (
     exact_dedup,
     language_id,
     near_dedup,
+    packing,
+    passages,
+    personal_data,
     quality,
     secret_scan,
     sharding,
@@ -42,7 +45,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of documents that share 80 % of their 5-word n-grams."""
-    return near_dedup.near_duplicates(documents(spark, data_dir)).drop("set_id")
+    return near_dedup.near_duplicates(documents(spark, data_dir)).drop("kept", "text_key")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +64,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the secrets in its text."""
     return secret_scan.find_secrets(documents(spark, data_dir))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the personal data in its text."""
+    return personal_data.find_personal_data(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that occur in several documents."""
+    return passages.repeated_passages(documents(spark, data_dir))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents' tokens packed into sequences of 1024."""
+    return packing.pack(documents(spark, data_dir), vocabulary_file("byte_bpe_50k.tiktoken"))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.llm.components import components
-from capsight.llm.frames import text_or_empty, written
+from capsight.llm.frames import text_key, text_or_empty, written
 from capsight.llm.words import mix, ngram_hashes, word_hashes
 
 NGRAM = 5
@@ -32,6 +32,8 @@ COUNTERS = 1 << 22
 CHUNK = 4_000_000
 #: Bits of the filter that picks the texts whose n-gram sets are built for comparison.
 FILTER_BITS = 1 << 24
+#: Stands for a null id where one document of a group is chosen: after every other id.
+NO_ID = 2**63 - 1
 #: Ranges of hash values in which the suffix filter counts n-grams.
 RANGES = 64
 
@@ -102,8 +104,9 @@ def _prefixes(frequencies: np.ndarray, percent: int):
                 length = n - -(-percent * n // 100) + 1
                 prefixes.append(grams[order[:length]].astype(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(prefixes, pa.list_(pa.int64()))], ["doc_id", "set_id", "n", "prefix"])
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.int64()),
+                 pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "set_id", "n", "prefix"])
     return run
 
 
@@ -170,12 +173,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Two documents link when 100 * intersection >= ``percent`` * union. Of shorter texts the
     whole word sequence is the one n-gram; texts without words, null ones included, link with
     nothing. Returns doc_id, n_shingles, component_id (the smallest doc_id reachable by links,
-    null ids aside) and set_id.
+    null ids aside), kept (whether the document stays when one of each group does; texts without
+    words all stay) and text_key.
     """
     prefixes = written(
-        docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+        docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
+                    text_or_empty().alias("text"))
         .mapInArrow(_prefixes(gram_frequencies(docs), percent),
-                    "doc_id long, set_id long, n long, prefix array<long>"), "prefixes")
+                    "doc_id long, text_key long, set_id long, n long, prefix array<long>"), "prefixes")
     same_gram = Window.partitionBy("gram")
     postings = prefixes.select("set_id", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = written(
@@ -201,8 +206,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     grouped = prefixes.join(roots, prefixes["set_id"] == roots["node"], "left").select(
-        "doc_id", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    least = grouped.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("least"))
-    return grouped.join(least, "root", "left").select(
+        "doc_id", "text_key", "n", F.coalesce("root", "set_id").alias("root"))
+    stays = grouped.where("n > 0").groupBy("root").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)), "text_key")).alias("stays"))
+    return grouped.join(stays, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "set_id")
+        F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"),
+        (F.col("stays").isNull() | (F.struct(F.coalesce("doc_id", F.lit(NO_ID)), "text_key") == F.col("stays")))
+        .alias("kept"), "text_key")

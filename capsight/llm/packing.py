@@ -20,11 +20,11 @@ from capsight.llm.frames import gapless_rank, text_or_empty, written
 from capsight.llm.tokens import encoder
 
 SEQUENCE = 1024
-#: Lengths are packed as multiples of this; at most 3 tokens of a piece's room stay empty.
-STEP = 4
+#: Lengths are packed as multiples of this; at most 7 tokens of a piece's room stay empty.
+STEP = 8
 END_OF_TEXT = 0
 #: Stop adding patterns once the linear program is provably within this share of its optimum.
-TOLERANCE = 2e-3
+TOLERANCE = 5e-3
 
 
 def _pieces(ranks: bytes, length: int):
