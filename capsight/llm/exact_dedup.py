@@ -107,7 +107,7 @@ def _update_slice(rows: pd.DataFrame) -> pd.DataFrame:
     room = 2 ** max(1, math.ceil(math.log2((len(live) + added + 1) / BUCKET_SLOTS / 0.9)))
     index = CuckooSlice(int(live["buckets"].iloc[0]) if len(live) else room)
     for r in live.itertuples(index=False):
-        index.restore(r.place, [bytes(r.digest), (r.keep_id, r.keep_row), r.copies])
+        index.restore(int(r.place), [bytes(r.digest), (r.keep_id, r.keep_row), r.copies])
     for digest in rows.loc[rows["change"] == DELETE, "digest"]:
         index.delete(bytes(digest))
     new = rows[rows["change"] == INSERT]
