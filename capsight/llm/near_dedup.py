@@ -10,7 +10,7 @@ share an n-gram among the first few, the prefix. Sets that share one are compare
 2. Pairs that share a prefix n-gram but aren't connected yet are compared as well, so that no
    connection is lost.
 
-Length, positional and suffix filters bound the overlap of a pair before its sets are compared.
+Length, positional and suffix filters bound the overlap of a pair before its sets are fetched.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ CHUNK = 4_000_000
 FILTER_BITS = 1 << 24
 #: Stands for a null id where one document of a group is chosen: after every other id.
 NO_ID = 2**63 - 1
-#: Ranges of hash values in which the suffix filter counts n-grams.
-RANGES = 64
+#: Ranges of hash values in which the suffix filter counts n-grams, a power of two.
+RANGES = 1024
 
 
 def _sets(column: pa.Array):
@@ -48,6 +48,13 @@ def _set_id(grams: np.ndarray) -> int:
     return int(mix(grams + np.uint64(1)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _odd_ranges(grams: np.ndarray) -> np.ndarray:
+    """A bit for each range of hash values: whether it holds an odd number of n-grams."""
+    counts = np.bincount((grams >> np.uint64(64 - RANGES.bit_length() + 1)).astype(np.int64),
+                         minlength=RANGES)
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
 def _counter(grams: np.ndarray) -> np.ndarray:
     return (grams % np.uint64(COUNTERS)).astype(np.int64)
 
@@ -86,27 +93,30 @@ def gram_frequencies(docs: DataFrame) -> np.ndarray:
 
 
 def _prefixes(frequencies: np.ndarray, percent: int):
-    """Per document its set's id and size, and once per task and set the set's prefix."""
+    """Per document its set's id and size, and once per task and set its prefix and odd ranges."""
     def run(batches):
         seen: set[int] = set()
         for batch in batches:
-            ids, sizes, prefixes = [], [], []
+            ids, sizes, prefixes, odd = [], [], [], []
             for grams in _sets(batch.column("text")):
                 set_id, n = _set_id(grams), len(grams)
                 ids.append(set_id)
                 sizes.append(n)
                 if not n or set_id in seen:
                     prefixes.append(None)
+                    odd.append(None)
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(set_id)
                 order = np.argsort(frequencies[_counter(grams)], kind="stable")
                 length = n - -(-percent * n // 100) + 1
                 prefixes.append(grams[order[:length]].astype(np.int64))
+                odd.append(_odd_ranges(grams))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(ids, pa.int64()),
-                 pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "set_id", "n", "prefix"])
+                 pa.array(sizes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(odd, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "set_id", "n", "prefix", "odd"])
     return run
 
 
@@ -128,24 +138,43 @@ def _ordered(x: str, y: str) -> list[Column]:
 
 
 def _set_rows(chosen: np.ndarray):
-    """The n-gram sets of the texts that the filter lets through, with counts per range."""
+    """The n-gram sets of the texts that the filter lets through."""
     def run(batches):
         for batch in batches:
             batch = batch.filter(pa.array(chosen[batch.column("bit").to_numpy()]))
             for start in range(0, batch.num_rows, 200):
                 sets = list(_sets(batch.column("text").slice(start, 200)))
-                ranges = [np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=RANGES)
-                          for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_id(s) for s in sets], pa.int64()),
-                     pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64())),
-                     pa.array(ranges, pa.list_(pa.int64()))], ["set_id", "grams", "ranges"])
+                     pa.array([s.astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+                    ["set_id", "grams"])
     return run
 
 
+def _close_enough(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Suffix filter: the pairs (a, b) whose counts per range of hash values allow a link.
+
+    A range where one set has an odd number of n-grams and the other an even one holds an n-gram
+    that they don't share, so these ranges bound the overlap without the sets themselves.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    known = (prefixes.where("prefix is not null").join(wanted, "set_id", "left_semi")
+             .select("set_id", "n", "odd").dropDuplicates(["set_id"]))
+    one, two = (known.select(F.col("set_id").alias(x), F.struct("n", "odd").alias(f"of_{x}"))
+                for x in "ab")
+    unshared = F.aggregate(
+        F.zip_with("of_a.odd", "of_b.odd", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+        F.lit(0), lambda total, x: total + x)
+    total = F.col("of_a.n") + F.col("of_b.n")
+    return (pairs.join(one, "a").join(two, "b")
+            .where(_enough((total - unshared) / 2, F.col("of_a.n"), F.col("of_b.n"), percent))
+            .select("a", "b"))
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets reach the threshold; each is compared once."""
     pairs = written(pairs.distinct(), "candidate-pairs")
+    pairs = written(_close_enough(pairs, prefixes, percent), "close-pairs")
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = (prefixes.where("prefix is not null").join(wanted, "set_id", "left_semi")
@@ -153,17 +182,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: i
     chosen = np.zeros(FILTER_BITS, dtype=bool)
     chosen[holders.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
     sets = (docs.select("doc_id", bit, text_or_empty().alias("text"))
-            .mapInArrow(_set_rows(chosen), "set_id long, grams array<long>, ranges array<long>"))
+            .mapInArrow(_set_rows(chosen), "set_id long, grams array<long>"))
     sets = written(sets, "gram-sets")
-    one, two = (sets.select(F.col("set_id").alias(x), F.struct("grams", "ranges").alias(f"of_{x}"))
-                for x in "ab")
-    shared_at_most = F.aggregate(
-        F.zip_with("of_a.ranges", "of_b.ranges", lambda x, y: F.least(x, y)), F.lit(0).cast("long"),
-        lambda total, x: total + x)
-    sizes = F.size("of_a.grams"), F.size("of_b.grams")
+    one, two = (sets.select(F.col("set_id").alias(x), F.col("grams").alias(f"of_{x}")) for x in "ab")
+    sizes = F.size("of_a"), F.size("of_b")
     return (pairs.join(one, "a").join(two, "b")
-            .where(_enough(shared_at_most, *sizes, percent))
-            .where(_enough(F.size(F.array_intersect("of_a.grams", "of_b.grams")), *sizes, percent))
+            .where(_enough(F.size(F.array_intersect("of_a", "of_b")), *sizes, percent))
             .select("a", "b").distinct())
 
 
@@ -180,7 +204,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
                     text_or_empty().alias("text"))
         .mapInArrow(_prefixes(gram_frequencies(docs), percent),
-                    "doc_id long, text_key long, set_id long, n long, prefix array<long>"), "prefixes")
+                    "doc_id long, text_key long, set_id long, n long, prefix array<long>, odd array<long>"),
+        "prefixes")
     same_gram = Window.partitionBy("gram")
     postings = prefixes.select("set_id", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = written(
