@@ -16,8 +16,8 @@ def newest_logged(log: DataFrame) -> DataFrame:
 
 
 def logged_breaches(log: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Series whose newest logged forecast is at or above the threshold."""
-    return newest_logged(log).where(F.col("value") >= F.lit(threshold))
+    """Series whose newest logged forecast is at or above the threshold; NaN is not."""
+    return newest_logged(log).where((F.col("value") >= F.lit(threshold)) & ~F.isnan("value"))
 
 
 def missed_runs(log: DataFrame, period: int = 600) -> DataFrame:

@@ -35,7 +35,7 @@ def _check_step(step: int) -> int:
 
 def bucket_sums(samples: DataFrame, keys: Sequence[str], step: int,
                 clock_col: str = "clock", value_col: str = "value") -> DataFrame:
-    """Exact, mergeable bucket partials: ``keys..., bucket, _sum (long), samples``.
+    """Mergeable bucket partials: ``keys..., bucket, _sum (double), samples``.
 
     Partials of the same key and bucket from different inputs add up, which is
     what incremental ingest relies on.
@@ -43,19 +43,19 @@ def bucket_sums(samples: DataFrame, keys: Sequence[str], step: int,
     step = _check_step(step)
     b = samples.withColumn("bucket", floor_to_step(F.col(clock_col), step))
     return b.groupBy(*keys, "bucket").agg(
-        F.sum(value_col).alias("_sum"), F.count(value_col).alias("samples"))
+        F.sum(F.col(value_col).cast("double")).alias("_sum"), F.count(value_col).alias("samples"))
 
 
 def bucket_means(samples: DataFrame, keys: Sequence[str], step: int,
                  clock_col: str = "clock", value_col: str = "value") -> DataFrame:
     """Mean and sample count per key and non-empty bucket.
 
-    Output: ``keys..., bucket (epoch s), value double, samples long``. The sum is
-    exact on integer input (a long sum), and the mean is one division.
+    Output: ``keys..., bucket (epoch s), value double, samples long``. Values are
+    summed as doubles, exact up to 2^53 and without overflow, and the mean is one division.
     """
     agg = bucket_sums(samples, keys, step, clock_col, value_col)
     return agg.select(*keys, "bucket",
-                      (F.col("_sum").cast("double") / F.col("samples")).alias("value"),
+                      (F.col("_sum") / F.col("samples")).alias("value"),
                       "samples")
 
 

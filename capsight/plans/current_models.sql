@@ -1,29 +1,16 @@
--- Newest model version per label: version = run rank in time, with the run's epochs and kept epoch.
-WITH fe AS (
-    SELECT model_key, make_timestamp(epoch_us(run_ts)) AS run_ts, epoch, loss, mae, val_loss, val_mae
-    FROM fit_epochs
-), r AS (
-    SELECT model_key, run_ts, count(DISTINCT epoch) AS epochs FROM fe GROUP BY model_key, run_ts
-), m AS (
-    SELECT * FROM (
-        SELECT *, row_number() OVER (PARTITION BY model_key, run_ts ORDER BY mae, epoch) AS rk
-        FROM fe WHERE mae IS NOT NULL AND NOT (mae::VARCHAR = 'nan')) WHERE rk = 1
-), v AS (
-    SELECT * FROM (
-        SELECT model_key, run_ts, epoch,
-               row_number() OVER (PARTITION BY model_key, run_ts ORDER BY val_loss, epoch) AS rk
-        FROM fe WHERE val_loss IS NOT NULL AND NOT (val_loss::VARCHAR = 'nan')) WHERE rk = 1
-), best AS (
-    SELECT r.model_key, r.run_ts, r.epochs, m.epoch AS mae_epoch, m.loss, m.mae, m.val_loss, m.val_mae,
-           v.epoch AS val_epoch
-    FROM r LEFT JOIN m ON r.model_key = m.model_key AND r.run_ts = m.run_ts
-           LEFT JOIN v ON r.model_key = v.model_key AND r.run_ts = v.run_ts
+-- The newest usable stored model per key, with the lowest validation loss of its run.
+WITH usable AS (
+    SELECT model_key, max(struct_pack(run_ts := run_ts, model_id := model_id)) AS newest
+    FROM stored_models
+    WHERE len(weights) = 214337
+      AND len(list_filter(weights, w -> w IS NULL OR w::VARCHAR IN ('nan', 'inf', '-inf'))) = 0
+    GROUP BY model_key
+), versions AS (
+    SELECT model_key, count(*) AS stored FROM stored_models GROUP BY model_key
+), losses AS (
+    SELECT model_key, run_ts, min(val_loss) AS val_loss
+    FROM fit_epochs WHERE val_loss::VARCHAR <> 'nan' GROUP BY model_key, run_ts
 )
-, ranked AS (
-    SELECT model_key, run_ts, epochs, val_epoch AS saved_epoch,
-           dense_rank() OVER (PARTITION BY model_key ORDER BY run_ts) AS version,
-           row_number() OVER (PARTITION BY model_key ORDER BY run_ts DESC) AS rk
-    FROM best
-)
-SELECT model_key, version, run_ts, epochs, saved_epoch, 'models/' || model_key AS model_path
-FROM ranked WHERE rk = 1
+SELECT u.model_key, u.newest.run_ts AS run_ts, u.newest.model_id AS model_id, v.stored, l.val_loss
+FROM usable u JOIN versions v USING (model_key)
+LEFT JOIN losses l ON l.model_key = u.model_key AND l.run_ts = u.newest.run_ts

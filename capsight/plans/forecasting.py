@@ -93,8 +93,7 @@ def forecast_log_entries(spark: SparkSession, data_dir: str, run_ts: dt.datetime
     latest = co.latest_point(rolling_forecast(spark, data_dir), ["name"], "ts", "yhat")
     rows = latest.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), "name", "ts", "value")
     out = out or work_dir(spark, "forecast_log")
-    st.append_parquet(rows, out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return st.write_run(rows, out, run_ts)
 
 
 def actual_forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,20 +107,26 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.accuracy(tb.forecast_log(spark, data_dir), consolidate_history(spark, data_dir))
 
 
-def capacity_report(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
-                    out: str | None = None) -> DataFrame:
-    """Report table per series: actuals, forecasts, zone, panel order and shared time range."""
-    cons = consolidate_history(spark, data_dir)
-    ov = fc.overlay(cons, rolling_forecast(spark, data_dir))
+def report_rows(cons: DataFrame, forecasts: DataFrame, store: DataFrame,
+                threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The report table: actuals, forecasts, zone, panel order and the store's time range."""
+    ov = fc.overlay(cons, forecasts)
     panels = co.series_ordinal(cons.select("name"), "name", "panel")
-    extent = co.time_extent(tb.ratio_store(spark, data_dir)).first()
+    extent = co.time_extent(store).first()
     shown = F.coalesce(F.col("actual"), F.col("yhat"))
     zone = F.when(shown >= F.lit(threshold), "critical").when(shown.isNotNull(), "safe")
-    rep = (ov.join(panels, "name")
-           .select("panel", "name", "ts", "actual", F.col("yhat").alias("forecast"),
-                   zone.alias("zone"),
-                   F.lit(extent["x_min"]).cast("timestamp").alias("x_min"),
-                   F.lit(extent["x_max"]).cast("timestamp").alias("x_max")))
+    return (ov.join(panels, "name")
+            .select("panel", "name", "ts", "actual", F.col("yhat").alias("forecast"),
+                    zone.alias("zone"),
+                    F.lit(extent["x_min"]).cast("timestamp").alias("x_min"),
+                    F.lit(extent["x_max"]).cast("timestamp").alias("x_max")))
+
+
+def capacity_report(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
+                    out: str | None = None) -> DataFrame:
+    """Report table per series: actuals, forecasts, zone, panel order and shared time range."""
+    rep = report_rows(consolidate_history(spark, data_dir), rolling_forecast(spark, data_dir),
+                      tb.ratio_store(spark, data_dir), threshold)
     out = out or work_dir(spark, "capacity_report")
     rep.write.parquet(out)
     return spark.read.schema(rep.schema).parquet(out).select(*rep.columns)
@@ -140,8 +145,7 @@ def alert_outbox(spark: SparkSession, data_dir: str, run_ts: dt.datetime = utc(2
     rows = obs.unionByName(fct).select(F.lit(run_ts).cast("timestamp").alias("run_ts"),
                                        "kind", "name", "n_points", "message")
     out = out or work_dir(spark, "alert_outbox")
-    st.append_parquet(rows, out)
-    stored = spark.read.schema(rows.schema).parquet(out)
+    stored = st.write_run(rows, out, run_ts)
     if sender is not None:
         stored.foreachPartition(lambda it: [sender(r) for r in it])
     return stored

@@ -28,6 +28,8 @@ from capsight.sources import tables as tb
 STREAM_START = utc(2026, 8, 3)
 PERIOD = 600
 DELAY = 60
+RATIO_ROWS = "clock timestamp, value double, name string, metric string, date date"
+ARCHIVE_ROWS = "clock timestamp, value long, name string, metric string, date date"
 
 
 def _tables(spark, data_dir):
@@ -73,7 +75,7 @@ def history_backfill(spark: SparkSession, data_dir: str, now: dt.datetime = utc(
                      hosts=DEFAULT_HOSTS) -> DataFrame:
     """Backfill 180 h of 5-minute utilisation; returns the ratio rows it stored."""
     paths = backfill(spark, data_dir, now, lookback, step, decimals, hosts)
-    return (spark.read.parquet(paths["store"]).where(F.col("metric") == USED_METRIC)
+    return (st.read_stored(spark, paths["store"], RATIO_ROWS).where(F.col("metric") == USED_METRIC)
             .select("clock", "value", "name"))
 
 
@@ -81,7 +83,7 @@ def raw_metric_archive(spark: SparkSession, data_dir: str, now: dt.datetime = ut
                        lookback: int = 648000, hosts=DEFAULT_HOSTS) -> DataFrame:
     """Archive the backfill window's raw samples of every metric but used size."""
     paths = backfill(spark, data_dir, now, lookback, 300, 3, hosts)
-    return spark.read.parquet(paths["archive"]).select("metric", "clock", "value", "name")
+    return st.read_stored(spark, paths["archive"], ARCHIVE_ROWS).select("metric", "clock", "value", "name")
 
 
 def backfill_consolidated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +99,7 @@ def cycle_ingest_batch(spark: SparkSession, data_dir: str, now: dt.datetime = ut
     s = ex.extract_samples(history, items, catalog, hosts, (t - period, t), [USED_METRIC, TOTAL_METRIC])
     rows = _ratio_rows(se.volume_samples(s), 3600, 4)
     out = out or work_dir(spark, "cycle_store")
-    st.append_ratio_rows(rows, out, USED_METRIC)
-    return spark.read.parquet(out).select("clock", "value", "name")
+    return st.write_run(rows, out, now)
 
 
 def cycle_of(clock: F.Column, start: int, period: int, delay: int) -> F.Column:
@@ -122,9 +123,9 @@ def late_row_backfill(spark: SparkSession, data_dir: str, start: dt.datetime = S
     part = ["has_vol", "vkey", "kind", "name"]
     b = (tagged.withColumn("bucket", F.col("clock") - F.pmod(F.col("clock"), F.lit(3600)))
          .groupBy(*part, "bucket")
-         .agg(F.sum("value").alias("_sum"), F.count("value").alias("samples"),
+         .agg(F.sum(F.col("value").cast("double")).alias("_sum"), F.count("value").alias("samples"),
               F.sum("_late").alias("_n"))
-         .withColumn("value", F.col("_sum").cast("double") / F.col("samples")))
+         .withColumn("value", F.col("_sum") / F.col("samples")))
     util = se.utilisation_from_buckets(b.select(*part, "bucket", "value", "samples"), [], 3600, 4)
     per = b.where(F.col("_n") > 0).withColumn("clock", F.timestamp_seconds("bucket"))
     used_late = per.where(F.col("kind") == 1).select("name", "clock", F.col("_n").alias("_u"))
@@ -138,8 +139,9 @@ def late_row_backfill(spark: SparkSession, data_dir: str, start: dt.datetime = S
                     (F.coalesce("_u", F.lit(0)) + F.coalesce("_c", F.lit(0))).cast("long")
                     .alias("late_samples"))
     out = out or work_dir(spark, "late_repair")
-    st.append_parquet(rows.withColumn("date", F.to_date("clock")), out, ["date"])
-    return spark.read.parquet(out).select("name", "clock", "value", "late_samples")
+    rows = rows.withColumn("date", F.to_date("clock"))
+    st.append_parquet(rows, out, ["date"])
+    return st.read_stored(spark, out, rows.schema).select("name", "clock", "value", "late_samples")
 
 
 def sample_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -150,7 +152,7 @@ def sample_validation(spark: SparkSession, data_dir: str, out: str | None = None
     out = out or work_dir(spark, "sample_validation")
     flagged.write.partitionBy("reason").parquet(f"{out}/quarantine")
     clean.write.parquet(f"{out}/clean")
-    return (spark.read.parquet(f"{out}/quarantine")
+    return (st.read_stored(spark, f"{out}/quarantine", flagged.schema)
             .select(*qu.SAMPLE_COLS, "reason"))
 
 

@@ -16,7 +16,8 @@ from capsight.functions.scalar import DEFAULT_THRESHOLD, TOTAL_METRIC, USED_METR
 from capsight.operators import alerts as al
 from capsight.operators import extract as ex
 from capsight.operators import series as se
-from capsight.session import prepare
+from capsight.session import prepare, work_dir
+from capsight.sources import store as st
 from capsight.sources import tables as tb
 
 DEFAULT_HOSTS = (10281,)
@@ -128,8 +129,9 @@ def fleet_breach_summary(spark: SparkSession, data_dir: str,
 
 
 def ingest_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime = utc(2026, 8, 17),
-               lookback: int = 648000, hosts=DEFAULT_HOSTS) -> DataFrame:
-    """One ingest-log entry per catalog metric with the number of samples extracted."""
+               lookback: int = 648000, hosts=DEFAULT_HOSTS, out: str | None = None) -> DataFrame:
+    """Log one entry per catalog metric with the number of samples extracted."""
     now = epoch(run_ts)
     s = _extract(spark, data_dir, hosts, (now - lookback, now))
-    return ex.ingest_log(s, tb.metric_catalog(spark, data_dir), run_ts)
+    rows = ex.ingest_log(s, tb.metric_catalog(spark, data_dir), run_ts)
+    return st.write_run(rows, out or work_dir(spark, "ingest_log"), run_ts)

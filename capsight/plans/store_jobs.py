@@ -45,8 +45,7 @@ def actuals_log(spark: SparkSession, data_dir: str, run_ts: dt.datetime = utc(20
     latest = co.latest_point(consolidate_history(spark, data_dir), ["name"], "clock", "value")
     rows = latest.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), "name", "ts", "value")
     out = out or work_dir(spark, "actuals_log")
-    st.append_parquet(rows, out)
-    return spark.read.schema(rows.schema).parquet(out)
+    return st.write_run(rows, out, run_ts)
 
 
 def store_upsert(spark: SparkSession, data_dir: str, cut: dt.datetime = utc(2026, 8, 14),

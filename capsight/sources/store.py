@@ -7,6 +7,7 @@ update, and re-running a merge with the same update changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished; an interrupted one leaves a folder without mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (one level), empty when it does not exist."""
     if not path_exists(spark, path):
@@ -63,6 +69,24 @@ def write_batch_partition(df: DataFrame, path: str, *, batch_col: str = "batch_i
      .partitionBy(*partition_by, batch_col).parquet(path))
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of a Parquet store; a store that got no rows yet is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def write_run(df: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
+    """Store a run's rows, in place of those of an earlier attempt, and return them.
+
+    Rows of other runs stay in the store and aren't returned.
+    """
+    run = f"{run_ts:%Y%m%dT%H%M%S}"
+    tagged = df.withColumn("run", F.lit(run))
+    write_batch_partition(tagged, path, batch_col="run")
+    return read_stored(df.sparkSession, path, tagged.schema).where(F.col("run") == run).drop("run")
+
+
 def append_ratio_rows(df: DataFrame, path: str, metric: str) -> None:
     """Append ``clock, value, name`` rows to the history store, by metric and date."""
     out = df.select("clock", "value", "name", F.lit(metric).alias("metric"),
@@ -73,14 +97,15 @@ def append_ratio_rows(df: DataFrame, path: str, metric: str) -> None:
 def append_csv(df: DataFrame, path: str) -> None:
     """Append ``clock, value, name`` rows to a CSV store.
 
-    The write that creates the store writes a header line; later writes append
-    files without one and never remove repeats. Timestamps are written in UTC
+    A new store starts with a file that holds the header line alone; all rows are
+    appended without one, and repeats stay. Timestamps are written in UTC
     with microseconds, NULL as an empty field, text quoted where needed.
     """
     spark = df.sparkSession
-    create = not path_exists(spark, path)
-    (df.select("clock", "value", "name").write.mode("append")
-     .option("header", create)
+    rows = df.select("clock", "value", "name")
+    if not path_exists(spark, path):
+        spark.createDataFrame([], rows.schema).coalesce(1).write.option("header", True).csv(path)
+    (rows.write.mode("append")
      .option("timestampFormat", CSV_TS_FORMAT)
      .option("quoteAll", False)
      .option("escape", '"')

@@ -65,6 +65,13 @@ FORECAST_LOG = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+STORED_MODELS = T.StructType([
+    T.StructField("model_id", T.LongType()),
+    T.StructField("model_key", T.StringType()),
+    T.StructField("run_ts", T.TimestampType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "history_uint": HISTORY_UINT,
     "monitored_items": MONITORED_ITEMS,
@@ -73,6 +80,7 @@ SCHEMAS = {
     "ratio_store": RATIO_STORE,
     "fit_epochs": FIT_EPOCHS,
     "forecast_log": FORECAST_LOG,
+    "stored_models": STORED_MODELS,
 }
 
 
@@ -111,3 +119,7 @@ def fit_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_log")
+
+
+def stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_models")

@@ -1,8 +1,8 @@
 """Recurring utilisation ingest as a Structured Streaming job.
 
 A poller lands raw samples in a folder, one or more Parquet files per poll. Each
-row carries the sample columns and ``poll_ts``, the epoch second of the poll that
-landed it (the poll at ``start + a * period`` lands rows received in the
+row carries the sample columns, ``poll_rows``, the number of rows its poll landed over
+all files, and ``poll_ts``, the epoch second of the poll that landed it (the poll at ``start + a * period`` lands rows received in the
 preceding period). A poll that found nothing lands one heartbeat row with a NULL
 ``itemid`` so that time still advances.
 
@@ -10,11 +10,11 @@ Cycle ``c >= 1`` runs at ``run_ts = start + c * period`` and covers the samples
 with clocks in ``(run_ts - period - delay, run_ts - delay]`` received by
 ``run_ts``. Each micro-batch:
 
-1. records which polls it holds (one row per poll);
+1. records how many rows of each poll it holds;
 2. splits its samples into on-time and late ones (a per-row test), writes the
    late ones to the late-rows output, and pre-aggregates the on-time ones into
    bucket sums per cycle;
-3. finalises every cycle whose run time is covered by an unbroken run of polls
+3. finalises every cycle whose run time is covered by an unbroken run of complete polls
    (so files may arrive in any order and batches may split polls anywhere):
    combines the cycle's bucket sums, computes its utilisation in isolation,
    appends the rows to the store, its alerts to the outbox and one log entry per
@@ -44,7 +44,14 @@ from capsight.operators.joins import broadcast_if_small
 from capsight.sources import store as st
 from capsight.sources.tables import HISTORY_UINT
 
-LANDING_SCHEMA = T.StructType(HISTORY_UINT.fields + [T.StructField("poll_ts", T.LongType())])
+LANDING_SCHEMA = T.StructType(HISTORY_UINT.fields + [
+    T.StructField("poll_ts", T.LongType()), T.StructField("poll_rows", T.LongType())])
+STORE_ROWS = "run_ts timestamp, name string, clock timestamp, value double, batch_id long"
+OUTBOX_ROWS = ("run_ts timestamp, kind string, name string, "
+               "points array<struct<ts: timestamp, value: double>>, n_points int, message string, batch_id long")
+LATE_ROWS = ("itemid long, clock long, value long, ns int, recv_clock long, metric string, name string, "
+             "run_ts timestamp, batch_id long")
+LOG_ROWS = "run_ts timestamp, metric string, rows long, batch_id long"
 
 
 class RecurringIngest:
@@ -79,8 +86,8 @@ class RecurringIngest:
         self.after_batch = after_batch
         # Coverage after the last batch this object processed: (batch_id, covered poll).
         self._last = None
-        if base_store is not None and not st.path_exists(spark, self.paths["base"]):
-            hour_partials(base_store).write.parquet(self.paths["base"])
+        if base_store is not None and not st.is_complete(spark, self.paths["base"]):
+            hour_partials(base_store).write.mode("overwrite").parquet(self.paths["base"])
 
     # -- running ---------------------------------------------------------
     def start(self, landing: str, checkpoint: str, max_files: int | None = None,
@@ -101,7 +108,7 @@ class RecurringIngest:
                           F.ceil((ts - F.lit(self.start_s)) / F.lit(self.period)).cast("long"))
 
     def _covered(self, batch_filter: F.Column, above: int = 0) -> int:
-        """Largest poll index P such that polls 1..P have all been seen.
+        """Largest poll index P such that all rows of polls 1..P have arrived.
 
         ``above`` is a poll index known to be covered already; only poll records
         of its day and later are listed and read.
@@ -116,7 +123,9 @@ class RecurringIngest:
             return above
         polls = (self.spark.read.schema(STATE_SCHEMA).option("basePath", self.paths["state"])
                  .parquet(*[f"{root}/run_date={d}" for d in days])
-                 .where(batch_filter & (F.col("poll") > above)).select("poll").distinct())
+                 .where(batch_filter & (F.col("poll") > above)).groupBy("poll")
+                 .agg(F.sum("rows").alias("rows"), F.max("samples").alias("landed"))
+                 .where("rows >= landed").select("poll"))
         seen = polls.unionByName(self.spark.range(1).select(F.lit(above).cast("long").alias("poll")))
         gaps = seen.select((F.col("poll") + 1).alias("poll")).join(seen, "poll", "left_anti")
         return int(gaps.agg(F.min("poll")).first()[0]) - 1
@@ -145,7 +154,9 @@ class RecurringIngest:
     def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
         bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
-        polls = df.select(self._poll_index(F.col("poll_ts")).alias("poll")).distinct()
+        polls = (df.groupBy(self._poll_index(F.col("poll_ts")).alias("poll"), "poll_ts")
+                 .agg(F.count(F.lit(1)).alias("rows"), F.max("poll_rows").alias("samples"))
+                 .groupBy("poll").agg(F.sum("rows").alias("rows"), F.sum("samples").alias("samples")))
 
         s0, p, d = self.start_s, self.period, self.delay
         cyc = F.ceil((F.col("clock") + F.lit(d) - F.lit(s0)) / F.lit(p)).cast("long")
@@ -162,7 +173,7 @@ class RecurringIngest:
         partial = se.bucket_sums(tagged, ["run", "has_vol", "vkey", "kind", "name"], 3600)
         counts = ok.groupBy("run", "metric").agg(F.count(F.lit(1)).alias("rows"))
         poll_time = (F.lit(s0) + F.col("poll") * F.lit(p)).alias("run")
-        state = (_as_state(polls.select("poll", poll_time).withColumn("rec", F.lit("poll")))
+        state = (_as_state(polls.select("poll", poll_time, "rows", "samples").withColumn("rec", F.lit("poll")))
                  .unionByName(_as_state(partial.withColumn("rec", F.lit("bucket"))))
                  .unionByName(_as_state(counts.withColumn("rec", F.lit("count")))))
         st.write_batch_partition(state.select("*", bid), self.paths["state"],
@@ -186,14 +197,14 @@ class RecurringIngest:
         pend = (self._state("bucket", days).where(dates & window)
                 .groupBy("run", "has_vol", "vkey", "kind", "name", "bucket")
                 .agg(F.sum("_sum").alias("_sum"), F.sum("samples").alias("samples"))
-                .withColumn("value", F.col("_sum").cast("double") / F.col("samples")))
+                .withColumn("value", F.col("_sum") / F.col("samples")))
         util = se.utilisation_from_buckets(
             pend.select("run", "has_vol", "vkey", "kind", "name", "bucket", "value", "samples"),
             ["run"], 3600, 4)
         new_rows = util.select(F.timestamp_seconds("run").alias("run_ts"), "name", "clock", "value")
         st.write_batch_partition(new_rows.select("*", bid), self.paths["store"])
 
-        stored = spark.read.parquet(self.paths["store"]).where(F.col("batch_id") == int(batch_id))
+        stored = st.read_stored(spark, self.paths["store"], STORE_ROWS).where(F.col("batch_id") == int(batch_id))
         alerts = al.breach_points(stored, ["run_ts", "name"], "clock", "value", self.threshold,
                                   extents=False)
         msgs = al.alert_messages(alerts.withColumn("_points", F.col("points")), "observed", 4,
@@ -225,33 +236,34 @@ class RecurringIngest:
                    .withColumn("bucket", F.col("bucket") - F.pmod(F.col("bucket"), F.lit(3600))))
         touched = broadcast_if_small(touched)
         base = spark.read.parquet(self.paths["base"]).join(touched, ["name", "bucket"], "left_semi")
-        streamed = hour_partials(spark.read.parquet(self.paths["store"]).select("clock", "value", "name"))
+        streamed = hour_partials(st.read_stored(spark, self.paths["store"], STORE_ROWS).select("clock", "value", "name"))
         streamed = streamed.join(touched, ["name", "bucket"], "left_semi")
         merged = (base.unionByName(streamed).groupBy("name", "bucket")
                   .agg(F.sum("vsum").alias("vsum"), F.sum("vcnt").alias("vcnt"),
                        F.sum("rows").alias("rows"))
                   .withColumn("day", F.to_date(F.timestamp_seconds("bucket"))))
-        if not st.path_exists(spark, self.paths["consolidated"]):
+        if not st.is_complete(spark, self.paths["consolidated"]):
             base_all = spark.read.parquet(self.paths["base"]).join(
                 touched, ["name", "bucket"], "left_anti").withColumn(
                 "day", F.to_date(F.timestamp_seconds("bucket")))
-            base_all.unionByName(merged).write.partitionBy("day").parquet(self.paths["consolidated"])
+            (base_all.unionByName(merged).write.mode("overwrite").partitionBy("day")
+             .parquet(self.paths["consolidated"]))
         else:
             st.upsert(spark, self.paths["consolidated"], merged, ["name", "bucket"], "day")
 
     # -- reading results ---------------------------------------------------------
     def store(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths["store"]).select("run_ts", "name", "clock", "value")
+        return st.read_stored(self.spark, self.paths["store"], STORE_ROWS).select("run_ts", "name", "clock", "value")
 
     def outbox(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths["outbox"]).select(
+        return st.read_stored(self.spark, self.paths["outbox"], OUTBOX_ROWS).select(
             "run_ts", "kind", "name", "points", "n_points", "message")
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths["late"]).drop("batch_id")
+        return st.read_stored(self.spark, self.paths["late"], LATE_ROWS).drop("batch_id")
 
     def ingest_log(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths["ingest_log"]).select("run_ts", "metric", "rows")
+        return st.read_stored(self.spark, self.paths["ingest_log"], LOG_ROWS).select("run_ts", "metric", "rows")
 
     def consolidated(self) -> DataFrame:
         """The consolidated hourly table: partial sums per hour, densified and forward-filled."""
@@ -268,7 +280,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("kind", T.IntegerType()),
     T.StructField("name", T.StringType()),
     T.StructField("bucket", T.LongType()),
-    T.StructField("_sum", T.LongType()),
+    T.StructField("_sum", T.DoubleType()),
     T.StructField("samples", T.LongType()),
     T.StructField("metric", T.StringType()),
     T.StructField("rows", T.LongType()),

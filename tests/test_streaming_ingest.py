@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from capsight.plans import ingest_jobs as ij
@@ -33,14 +34,16 @@ def _tables(spark, root):
     return hist, items, catalog
 
 
-def _land(spark, hist, landing, files):
+def _land(spark, hist, landing, files, mixed=False):
     poll = F.greatest(F.lit(1), F.ceil((F.col("recv_clock") - S0) / P)).cast("long")
     last = 20
     beats = spark.range(1, last + 1).select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                              for f in LANDING_SCHEMA.fields if f.name != "poll_ts"],
+                                              for f in LANDING_SCHEMA.fields if not f.name.startswith("poll_")],
                                             F.col("id").alias("_p"))
-    landed = hist.withColumn("_p", poll).unionByName(beats).withColumn("poll_ts", S0 + F.col("_p") * P)
-    landed.repartitionByRange(files, "_p").drop("_p").write.parquet(landing)
+    landed = hist.withColumn("_p", poll).unionByName(beats).withColumns({
+        "poll_ts": S0 + F.col("_p") * P, "poll_rows": F.count(F.lit(1)).over(Window.partitionBy("_p"))})
+    split = landed.repartition(files, "clock") if mixed else landed.repartitionByRange(files, "_p")
+    split.drop("_p").write.parquet(landing)
 
 
 def test_stream_matches_batch_replay_and_survives_restart(spark):
@@ -86,3 +89,14 @@ def test_forecast_cycle_runs_after_each_batch(spark):
     ing = RecurringIngest(spark, items, catalog, f"{root}/out", S0, base_store=base, after_batch=cycle)
     ing.start(f"{root}/landing", f"{root}/ckpt", max_files=2).awaitTermination()
     assert seen and all(n == 1 for _, n in seen)
+
+
+def test_polls_spread_over_files_and_batches_lose_no_sample(spark):
+    root = tempfile.mkdtemp(prefix="capsight-stream-mixed-")
+    hist, items, catalog = _tables(spark, root)
+    _land(spark, hist, f"{root}/landing", 3, mixed=True)
+    ing = RecurringIngest(spark, items, catalog, f"{root}/out", S0)
+    ing.start(f"{root}/landing", f"{root}/ckpt", max_files=1).awaitTermination()
+    got, expected = ing.store(), ij.cycle_utilisation(spark, root)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    assert ing.outbox().count() == 0
