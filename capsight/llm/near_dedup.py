@@ -5,8 +5,9 @@ frequent, by counters over the whole corpus, and two sets can only reach the thr
 share an n-gram among the first few, the prefix. Sets that share one are compared in two rounds:
 
 1. Each is compared with one hub per shared prefix n-gram, the set where it comes earliest,
-   which in a group of edited copies is the least edited one. That links most of a large group
-   without comparing all its pairs.
+   which in a group of edited copies is the least edited one: first with the nearest hub, then
+   with those that it isn't connected to yet. That links most of a large group without
+   comparing all its pairs.
 2. Pairs that share a prefix n-gram but aren't connected yet are compared as well, so that no
    connection is lost.
 
@@ -152,7 +153,7 @@ def _set_rows(chosen: np.ndarray):
 
 
 def _close_enough(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Suffix filter: the pairs (a, b) whose counts per range of hash values allow a link.
+    """Suffix filter: the pairs (a, b, unshared) whose counts per range of hash values allow a link.
 
     A range where one set has an odd number of n-grams and the other an even one holds an n-gram
     that they don't share, so these ranges bound the overlap without the sets themselves.
@@ -167,14 +168,40 @@ def _close_enough(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFr
         F.lit(0), lambda total, x: total + x)
     total = F.col("of_a.n") + F.col("of_b.n")
     return (pairs.join(one, "a").join(two, "b")
-            .where(_enough((total - unshared) / 2, F.col("of_a.n"), F.col("of_b.n"), percent))
-            .select("a", "b"))
+            .withColumn("unshared", unshared)
+            .where(_enough((total - F.col("unshared")) / 2, F.col("of_a.n"), F.col("of_b.n"), percent))
+            .select("a", "b", "unshared"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets reach the threshold; each is compared once."""
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each set of a pair (a, b, unshared) the pair that shares the most."""
+    return (pairs.select(F.explode(F.array("a", "b")), F.struct("unshared", "a", "b").alias("pair"))
+            .groupBy("col").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct())
+
+
+def _unconnected(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets aren't in one component yet."""
+    one, two = (roots.select(F.col("node").alias(x), F.col("root").alias(f"root_{x}")) for x in "ab")
+    return (pairs.join(one, "a", "left").join(two, "b", "left")
+            .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b"))
+
+
+def _components(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: int,
+                roots: DataFrame | None = None) -> DataFrame:
+    """Connect the sets of the pairs (a, b) that reach the threshold, in addition to ``roots``."""
     pairs = written(pairs.distinct(), "candidate-pairs")
     pairs = written(_close_enough(pairs, prefixes, percent), "close-pairs")
+    sets = _gram_sets(pairs, docs, prefixes)
+    for chosen in (_nearest, lambda rest: _unconnected(rest, roots)):
+        links = _linked(chosen(pairs), sets, percent)
+        if roots is not None:
+            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = components(links)
+    return roots
+
+
+def _gram_sets(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The n-gram sets of all sets in the pairs, built again from one text of each."""
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("bit")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = (prefixes.where("prefix is not null").join(wanted, "set_id", "left_semi")
@@ -183,7 +210,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, prefixes: DataFrame, percent: i
     chosen[holders.select(bit).distinct().toArrow()["bit"].to_numpy()] = True
     sets = (docs.select("doc_id", bit, text_or_empty().alias("text"))
             .mapInArrow(_set_rows(chosen), "set_id long, grams array<long>"))
-    sets = written(sets, "gram-sets")
+    return written(sets, "gram-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose n-gram sets reach the threshold."""
     one, two = (sets.select(F.col("set_id").alias(x), F.col("grams").alias(f"of_{x}")) for x in "ab")
     sizes = F.size("of_a"), F.size("of_b")
     return (pairs.join(one, "a").join(two, "b")
@@ -217,8 +248,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     own = F.struct("set_id", "n", "pos")
     to_hubs = (shared.select(own.alias("own"), "hub").where("own.set_id != hub.set_id")
                .where(_may_link("own", "hub", percent)).select(_ordered("own", "hub")))
-    links = _verified(to_hubs, docs, prefixes, percent)
-    roots = components(links)
+    roots = _components(to_hubs, docs, prefixes, percent)
 
     known = (shared.join(roots, shared["set_id"] == roots["node"], "left")
              .where(F.col("set_id") != F.col("hub.set_id"))
@@ -227,8 +257,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     right = known.select("gram", F.col("own").alias("y"), F.col("root").alias("y_root"))
     rest = (left.join(right, "gram").where("x_root < y_root").where(_may_link("x", "y", percent))
             .select(_ordered("x", "y")))
-    more = _verified(rest, docs, prefixes, percent)
-    roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    roots = _components(rest, docs, prefixes, percent, roots)
 
     grouped = prefixes.join(roots, prefixes["set_id"] == roots["node"], "left").select(
         "doc_id", "text_key", "n", F.coalesce("root", "set_id").alias("root"))
