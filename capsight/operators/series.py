@@ -6,15 +6,15 @@ from the epoch, so steps that divide a day give midnight-aligned buckets.
 
 Scale notes: bucket means are computed with partial (map-side) aggregation, so a
 hot item polled every second shrinks to one row per bucket before any shuffle.
-Everything after that works on bucket rows, hash-partitioned once by the volume
-key, and the grid and as-of windows reuse that single partitioning.
+Everything after that works on bucket rows: the grid per series, the capacity match
+per volume and month.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.functions.scalar import (
@@ -25,6 +25,9 @@ from capsight.functions.scalar import (
     volume_of,
 )
 
+#: Seconds of a volume's history that one task matches with its capacity.
+AS_OF_CHUNK = 30 * 86400
+
 
 def _check_step(step: int) -> int:
     step = int(step)
@@ -130,7 +133,7 @@ def volume_buckets(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600
 
 def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
                 decimals: int = 4, partitions: int | None = None,
-                as_of_chunk: int | None = None) -> DataFrame:
+                as_of_chunk: int = AS_OF_CHUNK) -> DataFrame:
     """Regular utilisation series from tagged used and capacity samples.
 
     For every series (``keys..., name``): one row per step from its first to its
@@ -139,9 +142,6 @@ def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
     step (a backward as-of match on the volume), rounded half to even; NULL without
     such a capacity or when it is 0; never clamped.
 
-    ``as_of_chunk`` (seconds) splits each volume's as-of window into time chunks,
-    for volumes shared by very many series (see ``utilisation_from_buckets``).
-
     Output: ``keys..., name, volume, clock (timestamp), value, filled, used, capacity``.
     """
     return utilisation_from_buckets(volume_buckets(tagged, keys, step), keys, step, decimals,
@@ -150,37 +150,36 @@ def utilisation(tagged: DataFrame, keys: Sequence[str] = (), step: int = 3600,
 
 def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int = 3600,
                              decimals: int = 4, partitions: int | None = None,
-                             as_of_chunk: int | None = None) -> DataFrame:
+                             as_of_chunk: int = AS_OF_CHUNK) -> DataFrame:
     """The grid, as-of and ratio steps of :func:`utilisation` over ``volume_buckets`` rows.
 
-    By default one exchange by volume serves both windows. With ``as_of_chunk``
-    the grid is built per series and the as-of match runs per volume and time
-    chunk; the capacity in force at each chunk's start comes from a small table
-    of one row per volume and chunk. No task then holds more than one chunk of a
-    volume, at the price of one more exchange of the hourly rows.
+    The grid is built per series and the as-of match runs per volume and chunk of
+    ``as_of_chunk`` seconds, so a volume shared by very many series is spread over
+    tasks. Each chunk starts with a row for the capacity in force at that time. The
+    chunk length doesn't change the result.
     """
-    if as_of_chunk:
-        return _utilisation_chunked(b, list(keys), _check_step(step), decimals, int(as_of_chunk))
     keys = list(keys)
     step = _check_step(step)
     part = keys + ["has_vol", "vkey"]
-    b = b.repartition(partitions, *part) if partitions else b.repartition(*part)
+    if partitions:
+        b = b.repartition(partitions, *part, "kind", "name")
 
     # Grid for used series; capacity buckets stay single rows.
     w_series = Window.partitionBy(*part, "kind", "name").orderBy("bucket")
-    b = b.withColumn("_next", F.lead("bucket").over(w_series))
-    nxt = F.col("_next")
     seq = F.when(F.col("kind") == 1,
-                 F.sequence(F.col("bucket"), F.coalesce(nxt - F.lit(step), F.col("bucket")),
+                 F.sequence(F.col("bucket"), F.coalesce(F.col("_next") - F.lit(step), F.col("bucket")),
                             F.lit(step).cast("long"))).otherwise(F.array(F.col("bucket")))
-    g = (b.select(*part, "kind", "name", "value", F.posexplode(seq).alias("_i", "clock"))
-         .withColumn("filled", F.col("_i") > 0))
+    g = (b.withColumn("_next", F.lead("bucket").over(w_series))
+         .select(*part, "kind", "name", "value", F.posexplode(seq).alias("_i", "clock"))
+         .select(*part, "kind", "name", "value", "clock", (F.col("_i") > 0).alias("filled"),
+                 _chunk("clock", as_of_chunk)))
 
-    # Backward as-of match of capacity, within the volume partition.
-    w_vol = (Window.partitionBy(*part).orderBy("clock", "kind")
+    # Backward as-of match of capacity, within the volume's chunk.
+    w_vol = (Window.partitionBy(*part, "_chunk").orderBy("clock", "kind")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     cap_asof = F.last(F.when(F.col("kind") == 0, F.col("value")), ignorenulls=True).over(w_vol)
-    g = g.withColumn("capacity", cap_asof).where(F.col("kind") == 1)
+    g = (g.unionByName(_capacity_at_chunk_start(b, part, as_of_chunk))
+         .withColumn("capacity", cap_asof).where(F.col("kind") == 1))
     ratio = F.when(F.col("capacity") != 0, F.col("value") / F.col("capacity"))
     return g.select(
         *keys, "name",
@@ -193,43 +192,22 @@ def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int =
     )
 
 
-def _ratio_columns(g: DataFrame, keys: list, decimals: int) -> DataFrame:
-    ratio = F.when(F.col("capacity") != 0, F.col("value") / F.col("capacity"))
-    return g.select(
-        *keys, "name",
-        F.when(F.col("has_vol"), F.col("vkey")).alias("volume"),
-        epoch_to_ts(F.col("clock")).alias("clock"),
-        round_half_even(ratio, decimals).alias("value"),
-        "filled",
-        F.col("value").alias("used"),
-        "capacity",
-    )
-
-
-def _utilisation_chunked(b: DataFrame, keys: list, step: int, decimals: int,
-                         chunk: int) -> DataFrame:
-    part = keys + ["has_vol", "vkey"]
-    w_series = Window.partitionBy(*part, "kind", "name").orderBy("bucket")
-    seq = F.when(F.col("kind") == 1,
-                 F.sequence(F.col("bucket"), F.coalesce(F.col("_next") - F.lit(step), F.col("bucket")),
-                            F.lit(step).cast("long"))).otherwise(F.array(F.col("bucket")))
-    g = (b.withColumn("_next", F.lead("bucket").over(w_series))
-         .select(*part, "kind", "name", "value", F.posexplode(seq).alias("_i", "clock"))
-         .withColumn("filled", F.col("_i") > 0)
-         .withColumn("_chunk", F.floor(F.col("clock") / F.lit(chunk)).cast("long")))
-    # Capacity in force when each chunk starts: the last capacity of any earlier chunk.
-    chunks = g.select(*part, "_chunk").distinct()
-    last_in_chunk = (g.where(F.col("kind") == 0).groupBy(*part, "_chunk")
-                     .agg(F.max_by("value", "clock").alias("_clast")))
-    w_prev = (Window.partitionBy(*part).orderBy("_chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (chunks.join(last_in_chunk, part + ["_chunk"], "left")
-             .withColumn("_carry", F.last("_clast", ignorenulls=True).over(w_prev))
-             .select(*part, "_chunk", "_carry"))
-    w_in = (Window.partitionBy(*part, "_chunk").orderBy("clock", "kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cap_in = F.last(F.when(F.col("kind") == 0, F.col("value")), ignorenulls=True).over(w_in)
-    g = (g.join(carry, part + ["_chunk"], "left")
-         .withColumn("capacity", F.coalesce(cap_in, F.col("_carry")))
-         .where(F.col("kind") == 1))
-    return _ratio_columns(g, keys, decimals)
+def _chunk(clock: str, chunk: int) -> Column:
+    return F.floor(F.col(clock) / F.lit(chunk)).cast("long").alias("_chunk")
+
+
+def _capacity_at_chunk_start(b: DataFrame, part: list[str], chunk: int) -> DataFrame:
+    """A capacity row just before each chunk of a volume, with the last capacity before it."""
+    known = F.when((F.col("kind") == 0) & F.col("value").isNotNull(), F.col("bucket"))
+    w_vol = Window.partitionBy(*part).orderBy("_chunk")
+    return (b.where("has_vol").groupBy(*part, _chunk("bucket", chunk))
+            .agg(F.max_by("value", known).alias("_last"))
+            .select(*part,
+                    F.last("_last", ignorenulls=True).over(
+                        w_vol.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("value"),
+                    # Chunks up to the volume's next one may hold forward-filled steps only.
+                    F.sequence(F.col("_chunk") + 1, F.lead("_chunk").over(w_vol)).alias("_later"))
+            .where("value is not null")
+            .select(*part, F.lit(0).alias("kind"), F.lit(None).cast("string").alias("name"), "value",
+                    F.explode("_later").alias("_chunk"))
+            .withColumns({"clock": F.col("_chunk") * chunk - 1, "filled": F.lit(False)}))

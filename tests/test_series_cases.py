@@ -149,7 +149,7 @@ def test_chunked_as_of_equals_volume_window(spark, folder):
     s = ex.extract_samples(tb.history_uint(spark, d), tb.monitored_items(spark, d),
                            tb.metric_catalog(spark, d), (10281,), None,
                            ["vol_size_used", "vol_size_total"])
-    a = se.utilisation(se.volume_samples(s))
+    a = se.utilisation(se.volume_samples(s), as_of_chunk=10**11)  # all history in one chunk
     for chunk in (3600, 6 * 3600, 86400):
         b = se.utilisation(se.volume_samples(s), as_of_chunk=chunk)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, chunk
