@@ -11,17 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.llm import decontamination, exact_dedup, language_id, near_dedup, packing
-from capsight.llm.frames import documents, without, written
+from capsight.llm.frames import documents, text_or_empty, without, written
 from capsight.llm.jobs import vocabulary_file
 from capsight.session import prepare
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that aren't text in any language."""
+    """Drop documents that aren't text in any language.
+
+    Without labelled documents no language can be learned; only texts without letters go then.
+    """
     prepare(spark)
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken")
-    model = language_id.learn(docs.where(~language_id.held_out()), ranks)
-    found = language_id.identify(docs, ranks, *model)
+    languages, model = language_id.learn(docs.where(~language_id.held_out()), ranks)
+    if not languages:
+        return docs.where(text_or_empty().rlike(r"\p{L}"))
+    found = language_id.identify(docs, ranks, languages, model)
     return without(docs, written(found.where(F.col("lang_pred") == language_id.UNKNOWN), "no-language"))
 
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 from .conftest import words
@@ -18,3 +20,9 @@ def test_stages_drop_what_they_should(spark, corpus, tmp_path):
         left.append(sorted(r.doc_id for r in docs.collect()))
     assert left == [[1, 2, 2, 3, 4, 6], [2, 3, 4, 6], [2, 4, 6], [2, 6]]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {2, 6}
+
+
+def test_unlabelled_documents_stay(spark, corpus):
+    docs = corpus([(1, words(1, 20)), (2, "123 !"), (3, None), (None, "é")]).withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.in_known_language(spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == {1, None} and left.columns == docs.columns
