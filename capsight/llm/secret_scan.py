@@ -3,7 +3,8 @@
 Plain patterns find assignments, access-key ids and long hexadecimal runs. Besides those, runs
 of base64 or hexadecimal are decoded and only reported when what they hold parses: a DER
 structure whose nested lengths add up, an SSH key blob of length-prefixed fields, or a signed
-token whose header is a JSON object that names an algorithm.
+token whose header is a JSON object that names an algorithm. A key in base64 ends where its own
+lengths say, so a line of ordinary text after it doesn't hide it.
 """
 
 from __future__ import annotations
@@ -29,8 +30,15 @@ _KEYWORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]*+)\.([A-Za-z0-9_-]++)\.([A-Za-z0-9_-]*+)")
-#: Base64 may be wrapped into lines, as key files are.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]{4,}+)*+={0,2}")
+_ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{24,}")
+#: Base64 may be wrapped into lines, as key files are; the last one may be very short.
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]{4,}+)*+"
+                     r"(?:={1,2}|\r?\n(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=))?")
+_LINE = re.compile(r"[A-Za-z0-9+/]+")
+#: The least length of a key's first line.
+_FIRST_LINE = 40
+_SSH_NAME = re.compile(rb"(ssh|ecdsa|sk)-")
+_SSH_FILE = b"openssh-key-v1\0"
 _NESTED = {0x30, 0x31, 0xA0, 0xA1}
 _PRIMITIVE = {0x01, 0x02, 0x03, 0x04, 0x05, 0x06, 0x0C, 0x13, 0x80, 0x81}
 
@@ -75,12 +83,12 @@ def key_kind(data: bytes) -> str | None:
     """Which key encoding the bytes are, if any."""
     if data[:1] == b"\x30" and len(data) >= 24 and _der_fields(data, 0, len(data)):
         return "der_key"
-    if data.startswith(b"openssh-key-v1\0"):
+    if data.startswith(_SSH_FILE):
         return "ssh_key"
     at, fields = 0, 0
     while at + 4 <= len(data):
         length = int.from_bytes(data[at:at + 4], "big")
-        if fields == 0 and not re.match(rb"(ssh|ecdsa|sk)-", data[4:4 + length]):
+        if fields == 0 and not _SSH_NAME.match(data[4:4 + length]):
             return None
         at, fields = at + 4 + length, fields + 1
     return "ssh_key" if fields >= 2 and at == len(data) else None
@@ -94,18 +102,77 @@ def _is_signed_header(part: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _decoded(run: str, start: int, at: int, size: int) -> bytes:
+    """``size`` bytes from byte ``at`` on of the base64 that begins at ``start``, fewer at its end."""
+    part = run[start + at // 3 * 4:start - (-(at + size) // 3) * 4]
+    part = part[:-1] if len(part) % 4 == 1 else part
+    return base64.b64decode(part + "=" * (-len(part) % 4))[at % 3:at % 3 + size]
+
+
+def _key_at(run: str, start: int, ends: dict[int, int]) -> tuple[str | None, int]:
+    """The kind of the key that begins at ``start``, if one does, and its end, one of ``ends``.
+
+    The key's own lengths tell where it ends.
+    """
+    def after(at: int) -> int:
+        return at + 4 + int.from_bytes(_decoded(run, start, at, 4), "big")
+
+    def place(at: int) -> int:
+        return start - (-4 * at // 3)
+
+    head, at, size = _decoded(run, start, 0, 24), 0, 3 * (len(run) - start) // 4
+    if head[:1] == b"\x30":
+        more = head[1] & 0x7F if head[1] >= 0x80 else 0
+        at = 2 + more + (int.from_bytes(head[2:2 + more], "big") if more else head[1])
+    elif head.startswith(_SSH_FILE):
+        at = after(after(after(len(_SSH_FILE))))  # cipher, key derivation and its options
+        left, at = int.from_bytes(_decoded(run, start, at, 4), "big") + 1, at + 4
+        while left and at < size:  # the public keys and the private part
+            left, at = left - 1, after(at)
+        if left or place(at) not in ends:  # cut off or damaged, but still a key
+            return "ssh_key", len(run)
+    elif _SSH_NAME.match(head[4:]):
+        field = after(after(0))
+        while field <= size:
+            if place(field) in ends:
+                at = field
+                if _SSH_NAME.match(_decoded(run, start, field + 4, 6)):  # the next key
+                    break
+            field = after(field)
+    if not at or place(at) not in ends:
+        return None, 0
+    return key_kind(_decoded(run, start, 0, at)), place(at)
+
+
+def _encoded_keys(text: str) -> list[Span]:
+    """The keys in base64, each from the start of a line to the end of one."""
+    found = []
+    for m in _BASE64.finditer(text):
+        lines = [one.span() for one in _LINE.finditer(text, *m.span())]
+        run = "".join(text[a:b] for a, b in lines)
+        ends, length = {}, 0
+        for a, b in lines:
+            length += b - a
+            ends[length] = b
+        ends[length] = m.end()
+        start = free = 0
+        for a, b in lines:
+            if start >= free and b - a >= _FIRST_LINE and run[start] in "MbA":  # how the encodings begin
+                kind, until = _key_at(run, start, ends)
+                if kind:
+                    found.append((kind, a, ends[until]))
+                    free = until
+            start += b - a
+    return found
+
+
 def confirmed_spans(text: str) -> list[Span]:
     """Encoded keys and signed tokens whose structure parses."""
     found = [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _is_signed_header(m[1])]
-    for pattern, decode in ((_BASE64, base64.b64decode), (_HEX, binascii.unhexlify)):
-        for m in pattern.finditer(text):
-            run = re.sub(r"\s", "", m[0])
-            try:
-                kind = key_kind(decode(run + "=" * (-len(run) % 4) if pattern is _BASE64 else run))
-            except ValueError:
-                continue
-            if kind:
-                found.append((kind, *m.span()))
+    found += _encoded_keys(text)
+    for start, end in sorted({m.span() for p in (_HEX, _ANY_HEX) for m in p.finditer(text)}):
+        if (end - start) % 2 == 0 and (kind := key_kind(binascii.unhexlify(text[start:end]))):
+            found.append((kind, start, end))
     return found
 
 

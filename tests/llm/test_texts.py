@@ -95,6 +95,27 @@ def test_secrets_need_structure():
     assert secret_scan.key_kind(key[:-1]) is None
 
 
+def test_keys_end_where_their_lengths_say():
+    # All keys here are made up for the test.
+    def der(n):
+        return bytes([0x30, n + 5, 0x02, 1, 0, 0x04, n]) + bytes(range(n))
+
+    def fields(*parts):
+        return b"".join(len(p).to_bytes(4, "big") + p for p in parts)
+
+    ssh = fields(b"ssh-ed25519", bytes(range(33)))
+    file = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(ssh, bytes(range(40)))
+    for kind, data in (("der_key", der(29)), ("der_key", der(30)), ("der_key", der(91)), ("ssh_key", ssh), ("ssh_key", file)):
+        for width in (64, 1000):
+            one = base64.b64encode(data).decode()
+            key = "\n".join(one[i:i + width] for i in range(0, len(one), width))
+            for after in ("", "\nPASSWORD=hunter22", "\nThen it ends", "\r\nword\nword", " x"):
+                assert secret_scan.confirmed_spans(f"a {key}{after}") == [(kind, 2, 2 + len(key))], (kind, width, after)
+            assert [s[0] for s in secret_scan.confirmed_spans(f"{key}\n{key}")] == [kind] * 2
+    upper = der(29).hex().upper()
+    assert secret_scan.confirmed_spans(f"x {upper}") == [("der_key", 2, 2 + len(upper))]
+
+
 def test_secret_rows(corpus):
     got = {r.doc_id: r for r in secret_scan.find_secrets(corpus([(1, None), (None, "secret=abcdef")])).collect()}
     assert got[1].spans == "" and got[None].spans == "assign:0:13" and got[None].n_assign == 1
