@@ -10,6 +10,7 @@ occurs, so that it can be generalised or removed too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ BASE = ("email", "ip", "card", "phone")
 KINDS = (*BASE, "term")
 #: Words on each side of an identifier that may give it away.
 NEAR = 8
-#: Independent mentions of a word next to an identifier that count as evidence.
+#: Mentions of a word next to an identifier, in other texts or surroundings, that count as evidence.
 LEAST_MENTIONS = 3
 #: Share of an identifier's information that a word may carry.
 DISCLOSURE = 0.8
@@ -92,6 +93,19 @@ def _scan(frames):
                          pd.DataFrame(rows, columns=columns)], axis=1)
 
 
+def _count_terms(wanted: np.ndarray, copied: np.ndarray):
+    """In how many texts possible terms are, leaving out texts that may have copies."""
+    def run(frames):
+        for frame in frames:
+            counts: Counter[str] = Counter()
+            for key, text in zip(frame["text_key"], frame["text"], strict=True):
+                if not copied[key % FILTER_BITS]:
+                    counts.update({w.lower() for w in set(_WORD.findall(text))})
+            yield pd.DataFrame([(w, n) for w, n in counts.items() if wanted[_bit(w)]],
+                               columns=["term", "n"]).astype({"term": object, "n": "int64"})
+    return run
+
+
 def _find_terms(wanted: np.ndarray):
     """The places of possible terms, one row per term and document."""
     def run(frames):
@@ -118,38 +132,51 @@ def _bit(word: str) -> int:
     return int(digest(word)[:12], 16) % FILTER_BITS
 
 
+def _filter(bits: DataFrame) -> np.ndarray:
+    """The filter with these bits set."""
+    chosen = np.zeros(FILTER_BITS, dtype=bool)
+    chosen[bits.distinct().toArrow()[0].to_numpy()] = True
+    return chosen
+
+
 def disclosing_terms(scanned: DataFrame, docs: DataFrame) -> DataFrame | None:
     """Places of the words that disclose an identifier: doc_id, text_key, places.
 
-    A mention counts once however often its surroundings are copied. Only words that go with
-    one identifier in most of their mentions are counted in the corpus. None if there are none.
+    Copies of a text count as one. A word that goes with several identifiers is held against
+    each of them. None if no word is next to an identifier often enough.
     """
-    mentions = (scanned.select(F.explode("mentions").alias("m"))
-                .select("m.value", F.xxhash64("m.near").alias("place"), F.explode("m.near").alias("term"))
-                .distinct())
-    together = mentions.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"))
-    alone = together.groupBy("term").agg(F.sum("both").alias("any"))
-    possible = written(together.where(F.col("both") >= LEAST_MENTIONS).join(alone, "term")
-                       .where("2 * both > any"), "possible-terms")
+    near = (scanned.select("text_key", F.explode("mentions").alias("m"))
+            .select("text_key", "m.value", F.xxhash64("m.near").alias("place"), F.explode("m.near").alias("term"))
+            .groupBy("value", "term", "text_key").agg(F.countDistinct("place").alias("mentions")))
+    together = (near.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both"), F.sum("mentions").alias("mentions"))
+                .where(F.col("mentions") >= LEAST_MENTIONS))
+    values = (scanned.select("text_key", F.explode("mentions").alias("m"))
+              .groupBy("m.value").agg(F.countDistinct("text_key").alias("holders")))
+    keys = scanned.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"))
+    texts = keys.count()
+    # The word may be in at most this many texts for the identifier to follow from it.
+    most = F.col("both") * F.pow(texts / F.col("holders"), F.lit(1 - DISCLOSURE)) + 1e-6
+    possible = written(together.join(values, "value").where(F.col("holders") < texts)
+                       .groupBy("term").agg(F.max(most).alias("most")), "possible-terms")
     bit = F.conv(F.substring(F.sha2("term", 256), 1, 12), 16, 10).cast("long") % FILTER_BITS
-    bits = possible.select(bit.alias("bit")).distinct().toArrow()["bit"].to_numpy()
-    if not len(bits):
+    wanted = _filter(possible.select(bit))
+    if not wanted.any():
+        return None
+    # Frequent words are ruled out by their number alone, before any of their places is written.
+    copied = _filter(keys.where("n > 1").select(F.pmod("text_key", F.lit(FILTER_BITS))))
+    keyed = docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
+                        text_or_empty().alias("text"))
+    counts = (keyed.select("text_key", "text").mapInPandas(_count_terms(wanted, copied), "term string, n long")
+              .groupBy("term").agg(F.sum("n").alias("n")))
+    possible = written(possible.join(counts, "term", "left").where("n is null or n <= most").drop("n"), "rare-terms")
+    wanted = _filter(possible.select(bit))
+    if not wanted.any():
         return None
-    wanted = np.zeros(FILTER_BITS, dtype=bool)
-    wanted[bits] = True
     places = written(
-        docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
-                    text_or_empty().alias("text"))
-        .mapInPandas(_find_terms(wanted), "doc_id long, text_key long, term string, places array<string>")
+        keyed.mapInPandas(_find_terms(wanted), "doc_id long, text_key long, term string, places array<string>")
         .distinct(), "term-places")
-    texts = docs.select(text_key(F.col("text")).alias("text_key")).distinct().count()
-    holding = places.groupBy("term").agg(F.countDistinct("text_key").alias("texts"))
-    values = (scanned.select("text_key", F.explode("mentions").alias("m"))
-              .groupBy("m.value").agg(F.countDistinct("text_key").alias("holders")))
-    own = -F.log(F.col("holders") / texts)
-    given = F.log(F.least(F.lit(1.0), F.col("both") / F.col("texts")) / (F.col("holders") / texts))
-    disclosing = (possible.join(holding, "term").join(values, "value")
-                  .where((own > 0) & (given >= DISCLOSURE * own)).select("term").distinct())
+    disclosing = (places.groupBy("term").agg(F.countDistinct("text_key").alias("texts")).join(possible, "term")
+                  .where("texts <= most").select("term"))
     return (places.join(disclosing, "term").groupBy("doc_id", "text_key")
             .agg(F.flatten(F.collect_list("places")).alias("places")))
 

@@ -84,6 +84,17 @@ def test_words_that_disclose_an_identifier(corpus):
     assert personal_data.find_personal_data(corpus([])).count() == 0
 
 
+def test_names_in_contact_blocks_and_signatures_disclose(corpus):
+    # Made-up people with made-up addresses and numbers.
+    block = "Quorvax q@x.org +49 30 1234567"
+    signature = "regards from Zelmira at z@y.org today"
+    rows = [*((i, f"{block} {'abc'[i]}{'x' * 9} note") for i in range(3)),
+            *((i, f"{'word ' * 9}{i} {'text ' * 9}{signature}") for i in range(3, 7)),
+            (7, "Quorvax and Zelmira came"), *((i, f"the text {i}") for i in range(8, 60)), *((i, "today") for i in (60, 61))]
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(corpus(rows)).collect()}
+    assert got[7] == "term:0:7,term:12:19" and got[8] == ""
+
+
 def test_secrets_need_structure():
     # All credentials here are made up for the test.
     key = bytes([0x30, 34, 0x02, 1, 0, 0x04, 29]) + bytes(range(29))
