@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from capsight.functions.scalar import epoch_to_ts
+from capsight.operators.series import explode_steps
 from capsight.session import checkpoint_root
 
 
@@ -34,10 +35,8 @@ def consolidate(store: DataFrame, step: int = 3600, keys=("name",)) -> DataFrame
     w = Window.partitionBy(*keys).orderBy("bucket")
     carry = F.last("mean", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b = b.withColumn("_next", F.lead("bucket").over(w)).withColumn("_carry", carry)
-    seq = F.sequence(F.col("bucket"), F.coalesce(F.col("_next") - F.lit(step), F.col("bucket")),
-                     F.lit(step).cast("long"))
-    g = b.select(*keys, "_carry", F.explode(seq).alias("_clock"))
+    last = F.coalesce(F.lead("bucket").over(w) - F.lit(step), F.col("bucket"))
+    g = explode_steps(b.withColumns({"_carry": carry, "_last": last}), "bucket", "_last", step, "_clock")
     return g.select(*keys, epoch_to_ts(F.col("_clock")).alias("clock"), F.col("_carry").alias("value"))
 
 

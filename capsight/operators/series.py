@@ -62,6 +62,18 @@ def bucket_means(samples: DataFrame, keys: Sequence[str], step: int,
                       "samples")
 
 
+def explode_steps(df: DataFrame, first: str, last: str, step: int, out: str) -> DataFrame:
+    """Repeat each row for every step from ``first`` to ``last`` (epoch s), named ``out``.
+
+    Days are exploded before the steps within each, so no row ever holds more than a day of steps
+    or one number per day, however long the gap.
+    """
+    day = F.explode(F.sequence(floor_to_step(F.col(first), 86400), F.col(last), F.lit(86400).cast("long")))
+    steps = F.explode(F.sequence(F.greatest(F.col(first), "_day"), F.least(F.col(last), F.col("_day") + (86400 - step)),
+                                 F.lit(step).cast("long")))
+    return df.withColumn("_day", day).withColumn(out, steps).drop("_day")
+
+
 def grid_explode(buckets: DataFrame, keys: Sequence[str], step: int,
                  time_col: str = "bucket") -> DataFrame:
     """Dense grid from each key's first bucket to its last, carrying the previous bucket.
@@ -71,14 +83,10 @@ def grid_explode(buckets: DataFrame, keys: Sequence[str], step: int,
     (epoch s) and ``filled`` (true for steps without their own bucket).
     """
     step = _check_step(step)
-    w = Window.partitionBy(*keys).orderBy(time_col)
-    cols = list(buckets.columns)
-    nxt = F.col("_next")
-    seq = F.sequence(F.col(time_col), F.coalesce(nxt - F.lit(step), F.col(time_col)),
-                     F.lit(step).cast("long"))
-    return (buckets.withColumn("_next", F.lead(time_col).over(w))
-            .select(*cols, F.posexplode(seq).alias("_i", "clock"))
-            .withColumn("filled", F.col("_i") > 0).drop("_i"))
+    following = F.lead(time_col).over(Window.partitionBy(*keys).orderBy(time_col))
+    gaps = buckets.withColumn("_last", F.coalesce(following - F.lit(step), F.col(time_col)))
+    return (explode_steps(gaps, time_col, "_last", step, "clock").drop("_last")
+            .withColumn("filled", F.col("clock") > F.col(time_col)))
 
 
 def resample_mean(extracted: DataFrame, step: int = 3600) -> DataFrame:
@@ -165,13 +173,10 @@ def utilisation_from_buckets(b: DataFrame, keys: Sequence[str] = (), step: int =
         b = b.repartition(partitions, *part, "kind", "name")
 
     # Grid for used series; capacity buckets stay single rows.
-    w_series = Window.partitionBy(*part, "kind", "name").orderBy("bucket")
-    seq = F.when(F.col("kind") == 1,
-                 F.sequence(F.col("bucket"), F.coalesce(F.col("_next") - F.lit(step), F.col("bucket")),
-                            F.lit(step).cast("long"))).otherwise(F.array(F.col("bucket")))
-    g = (b.withColumn("_next", F.lead("bucket").over(w_series))
-         .select(*part, "kind", "name", "value", F.posexplode(seq).alias("_i", "clock"))
-         .select(*part, "kind", "name", "value", "clock", (F.col("_i") > 0).alias("filled"),
+    following = F.lead("bucket").over(Window.partitionBy(*part, "kind", "name").orderBy("bucket"))
+    last = F.when(F.col("kind") == 1, following - F.lit(step))
+    g = (explode_steps(b.withColumn("_last", F.coalesce(last, F.col("bucket"))), "bucket", "_last", step, "clock")
+         .select(*part, "kind", "name", "value", "clock", (F.col("clock") > F.col("bucket")).alias("filled"),
                  _chunk("clock", as_of_chunk)))
 
     # Backward as-of match of capacity, within the volume's chunk.

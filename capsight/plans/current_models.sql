@@ -3,7 +3,7 @@ WITH usable AS (
     SELECT model_key, max(struct_pack(run_ts := run_ts, model_id := model_id)) AS newest
     FROM stored_models
     WHERE len(weights) = 214337
-      AND len(list_filter(weights, w -> w IS NULL OR w::VARCHAR IN ('nan', 'inf', '-inf'))) = 0
+      AND len([1 FOR w IN weights IF w IS NULL OR w::VARCHAR IN ('nan', 'inf', '-inf')]) = 0
     GROUP BY model_key
 ), versions AS (
     SELECT model_key, count(*) AS stored FROM stored_models GROUP BY model_key

@@ -70,6 +70,7 @@ STORED_MODELS = T.StructType([
     T.StructField("model_key", T.StringType()),
     T.StructField("run_ts", T.TimestampType()),
     T.StructField("weights", T.ArrayType(T.FloatType())),
+    T.StructField("optimiser", T.BinaryType()),  # null where a version was stored without it
 ])
 
 SCHEMAS = {

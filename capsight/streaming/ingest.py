@@ -10,7 +10,8 @@ Cycle ``c >= 1`` runs at ``run_ts = start + c * period`` and covers the samples
 with clocks in ``(run_ts - period - delay, run_ts - delay]`` received by
 ``run_ts``. Each micro-batch:
 
-1. records how many rows of each poll it holds;
+1. records how many rows of each poll it holds, in a snapshot of the state that holds only what
+   isn't finalised yet;
 2. splits its samples into on-time and late ones (a per-row test), writes the
    late ones to the late-rows output, and pre-aggregates the on-time ones into
    bucket sums per cycle;
@@ -20,6 +21,9 @@ with clocks in ``(run_ts - period - delay, run_ts - delay]`` received by
    appends the rows to the store, its alerts to the outbox and one log entry per
    metric to the ingest log.
 
+Instead of a landing folder the sample table itself can be polled (``start_polling``): a poll is
+complete once the table has been read up to its time.
+
 Every write replaces only the ``batch_id`` partition of the batch that made it,
 so a batch replayed after a failure overwrites its own output, and a restart
 from the checkpoint neither loses nor repeats a cycle.
@@ -27,7 +31,6 @@ from the checkpoint neither loses nor repeats a cycle.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +45,8 @@ from capsight.operators import extract as ex
 from capsight.operators import series as se
 from capsight.operators.joins import broadcast_if_small
 from capsight.sources import store as st
+from capsight.sources.polling import poll_samples
+from capsight.sources.snapshots import Snapshots
 from capsight.sources.tables import HISTORY_UINT
 
 LANDING_SCHEMA = T.StructType(HISTORY_UINT.fields + [
@@ -75,10 +80,9 @@ class RecurringIngest:
         self.out = out.rstrip("/")
         self.paths = {k: f"{self.out}/{k}" for k in
                       ("store", "outbox", "late", "ingest_log", "consolidated")}
-        # One state table holds three record types (``rec``): the polls a batch saw
-        # (filed under the poll's day), its on-time bucket sums per cycle, and its
-        # sample counts per cycle and metric (both filed under the cycle's day).
-        self.paths["state"] = f"{self.out}/state/records"
+        # The state has records of three types (``rec``): rows per poll, bucket sums per cycle, and
+        # sample counts per cycle and metric; and one with the poll up to which all was finalised.
+        self.state = Snapshots(spark, f"{self.out}/state/pending", STATE)
         self.paths["base"] = f"{self.out}/state/base_partials"
         roles = ex.catalog_items(items, catalog, hosts, [USED_METRIC, TOTAL_METRIC])
         self.roles = broadcast_if_small(roles.select("itemid", "metric", "name"))
@@ -87,7 +91,8 @@ class RecurringIngest:
         # Coverage after the last batch this object processed: (batch_id, covered poll).
         self._last = None
         if base_store is not None and not st.is_complete(spark, self.paths["base"]):
-            hour_partials(base_store).write.mode("overwrite").parquet(self.paths["base"])
+            (hour_partials(base_store).withColumn("day", F.to_date(F.timestamp_seconds("bucket")))
+             .write.mode("overwrite").partitionBy("day").parquet(self.paths["base"]))
 
     # -- running ---------------------------------------------------------
     def start(self, landing: str, checkpoint: str, max_files: int | None = None,
@@ -95,7 +100,19 @@ class RecurringIngest:
         reader = self.spark.readStream.schema(LANDING_SCHEMA)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", int(max_files))
-        stream = reader.parquet(landing)
+        return self._run(reader.parquet(landing), checkpoint, available_now, processing_time)
+
+    def start_polling(self, checkpoint: str, available_now: bool = True,
+                      processing_time: str = "10 minutes", **table) -> StreamingQuery:
+        """Poll the sample table; ``table`` has the options of ``capsight.sources.polling``."""
+        polled = poll_samples(self.spark, start=self.start_s - self.period - self.delay, beat=self.period,
+                              beatFrom=self.start_s, **table)
+        poll = F.lit(self.start_s) + self._poll_index(F.col("recv_clock")) * F.lit(self.period)
+        # Only the row that marks a poll's time completes it, whatever batches its samples came in.
+        stream = polled.select("*", poll.alias("poll_ts"), F.when(F.col("itemid").isNull(), 1).cast("long").alias("poll_rows"))
+        return self._run(stream, checkpoint, available_now, processing_time)
+
+    def _run(self, stream: DataFrame, checkpoint: str, available_now: bool, processing_time: str) -> StreamingQuery:
         writer = (stream.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else \
@@ -107,29 +124,22 @@ class RecurringIngest:
         return F.greatest(F.lit(1).cast("long"),
                           F.ceil((ts - F.lit(self.start_s)) / F.lit(self.period)).cast("long"))
 
-    def _covered(self, batch_filter: F.Column, above: int = 0) -> int:
-        """Largest poll index P such that all rows of polls 1..P have arrived.
-
-        ``above`` is a poll index known to be covered already; only poll records
-        of its day and later are listed and read.
-        """
-        root = f"{self.paths['state']}/rec=poll"
-        first_day = _days(self.start_s + (above + 1) * self.period,
-                          self.start_s + (above + 1) * self.period)[0]
-        days = sorted(n.split("=", 1)[1] for n in st.list_dirs(self.spark, root)
-                      if n.startswith("run_date="))
-        days = [d for d in days if d >= first_day.isoformat()]
-        if not days:
-            return above
-        polls = (self.spark.read.schema(STATE_SCHEMA).option("basePath", self.paths["state"])
-                 .parquet(*[f"{root}/run_date={d}" for d in days])
-                 .where(batch_filter & (F.col("poll") > above)).groupBy("poll")
+    def _covered(self, state: DataFrame, above: int) -> int:
+        """Largest poll index P such that all rows of polls 1..P have arrived, ``above`` at least."""
+        polls = (state.where((F.col("rec") == "poll") & (F.col("poll") > above)).groupBy("poll")
                  .agg(F.sum("rows").alias("rows"), F.max("samples").alias("landed"))
                  .where("rows >= landed").select("poll"))
         seen = polls.unionByName(self.spark.range(1).select(F.lit(above).cast("long").alias("poll")))
         gaps = seen.select((F.col("poll") + 1).alias("poll")).join(seen, "poll", "left_anti")
         return int(gaps.agg(F.min("poll")).first()[0]) - 1
 
+    def _covered_before(self, batch_id: int, state: DataFrame) -> int:
+        """The poll up to which earlier batches finalised all cycles."""
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1]
+        base = state.where("rec = 'covered'").agg(F.max("poll")).first()[0]
+        return self._covered(state, int(base or 0))
+
     def process_batch(self, df: DataFrame, batch_id: int) -> None:
         # The batch's rows feed four outputs; read the landed files once.
         df = df.persist()
@@ -138,19 +148,6 @@ class RecurringIngest:
         finally:
             df.unpersist()
 
-    def _state(self, rec: str, dates=None) -> DataFrame:
-        """State records of one type; with ``dates``, only those days' folders are listed."""
-        root = self.paths["state"]
-        if dates is not None:
-            folders = [f"{root}/rec={rec}/run_date={d.isoformat()}" for d in dates]
-        else:
-            folders = [f"{root}/rec={rec}"]
-        folders = [f for f in folders if st.path_exists(self.spark, f)]
-        if not folders:
-            return self.spark.createDataFrame([], STATE_SCHEMA)
-        return (self.spark.read.schema(STATE_SCHEMA).option("basePath", root).parquet(*folders)
-                .where(F.col("rec") == rec))
-
     def _process(self, df: DataFrame, batch_id: int) -> None:
         spark = self.spark
         bid = F.lit(int(batch_id)).cast("long").alias("batch_id")
@@ -172,29 +169,21 @@ class RecurringIngest:
         tagged = se.volume_samples(ok.select("metric", "name", "clock", "value", "run"), ["run"])
         partial = se.bucket_sums(tagged, ["run", "has_vol", "vkey", "kind", "name"], 3600)
         counts = ok.groupBy("run", "metric").agg(F.count(F.lit(1)).alias("rows"))
-        poll_time = (F.lit(s0) + F.col("poll") * F.lit(p)).alias("run")
-        state = (_as_state(polls.select("poll", poll_time, "rows", "samples").withColumn("rec", F.lit("poll")))
-                 .unionByName(_as_state(partial.withColumn("rec", F.lit("bucket"))))
-                 .unionByName(_as_state(counts.withColumn("rec", F.lit("count")))))
-        st.write_batch_partition(state.select("*", bid), self.paths["state"],
-                                 partition_by=["rec", "run_date"])
-
-        if batch_id == 0:
-            prev = 0
-        elif self._last is not None and self._last[0] == batch_id - 1:
-            prev = self._last[1]
-        else:
-            prev = self._covered(F.col("batch_id") < int(batch_id))
-        now = self._covered(F.col("batch_id") <= int(batch_id), above=prev)
+        earlier = self.state.before(batch_id)
+        prev = self._covered_before(batch_id, earlier)
+        lo = s0 + prev * p
+        pending = earlier.where((F.col("poll") > prev) | (F.col("run") > lo))
+        covered = spark.range(1).select(F.lit("covered").alias("rec"), F.lit(prev).cast("long").alias("poll"))
+        for rec, found in (("poll", polls), ("bucket", partial), ("count", counts)):
+            pending = pending.unionByName(found.withColumn("rec", F.lit(rec)), allowMissingColumns=True)
+        state = self.state.write(pending.unionByName(covered, allowMissingColumns=True), batch_id)
+        now = self._covered(state, prev)
         self._last = (batch_id, now)
-        lo, hi = s0 + prev * p, s0 + now * p
+        hi = s0 + now * p
         if hi <= lo:
             return
-        dates = F.col("run_date").between(F.to_date(F.timestamp_seconds(F.lit(lo + p))),
-                                          F.to_date(F.timestamp_seconds(F.lit(hi))))
         window = (F.col("run") > F.lit(lo)) & (F.col("run") <= F.lit(hi))
-        days = _days(lo + p, hi)
-        pend = (self._state("bucket", days).where(dates & window)
+        pend = (state.where((F.col("rec") == "bucket") & window)
                 .groupBy("run", "has_vol", "vkey", "kind", "name", "bucket")
                 .agg(F.sum("_sum").alias("_sum"), F.sum("samples").alias("samples"))
                 .withColumn("value", F.col("_sum") / F.col("samples")))
@@ -202,7 +191,8 @@ class RecurringIngest:
             pend.select("run", "has_vol", "vkey", "kind", "name", "bucket", "value", "samples"),
             ["run"], 3600, 4)
         new_rows = util.select(F.timestamp_seconds("run").alias("run_ts"), "name", "clock", "value")
-        st.write_batch_partition(new_rows.select("*", bid), self.paths["store"])
+        st.write_batch_partition(new_rows.select("*", F.to_date("clock").alias("day"), bid), self.paths["store"],
+                                 partition_by=["day"])
 
         stored = st.read_stored(spark, self.paths["store"], STORE_ROWS).where(F.col("batch_id") == int(batch_id))
         alerts = al.breach_points(stored, ["run_ts", "name"], "clock", "value", self.threshold,
@@ -213,7 +203,7 @@ class RecurringIngest:
                              "n_points", "message")
         st.write_batch_partition(outbox.select("*", bid), self.paths["outbox"])
 
-        log = (self._state("count", days).where(dates & window)
+        log = (state.where((F.col("rec") == "count") & window)
                .groupBy("run", "metric").agg(F.sum("rows").alias("rows")))
         cycles = spark.range(prev + 1, now + 1).select(
             (F.lit(s0) + F.col("id") * F.lit(p)).alias("run"))
@@ -235,17 +225,18 @@ class RecurringIngest:
         touched = (new_rows.select("name", F.unix_seconds("clock").alias("bucket")).distinct()
                    .withColumn("bucket", F.col("bucket") - F.pmod(F.col("bucket"), F.lit(3600))))
         touched = broadcast_if_small(touched)
-        base = spark.read.parquet(self.paths["base"]).join(touched, ["name", "bucket"], "left_semi")
-        streamed = hour_partials(st.read_stored(spark, self.paths["store"], STORE_ROWS).select("clock", "value", "name"))
+        # Both tables are stored by day; a batch touches few days, however long they go back.
+        days = F.col("day").isin([r[0] for r in new_rows.select(F.to_date("clock")).distinct().collect()])
+        base = spark.read.schema(BASE).parquet(self.paths["base"]).where(days).drop("day").join(touched, ["name", "bucket"], "left_semi")
+        streamed = hour_partials(st.read_stored(spark, self.paths["store"], f"{STORE_ROWS}, day date").where(days)
+                                 .select("clock", "value", "name"))
         streamed = streamed.join(touched, ["name", "bucket"], "left_semi")
         merged = (base.unionByName(streamed).groupBy("name", "bucket")
                   .agg(F.sum("vsum").alias("vsum"), F.sum("vcnt").alias("vcnt"),
                        F.sum("rows").alias("rows"))
                   .withColumn("day", F.to_date(F.timestamp_seconds("bucket"))))
         if not st.is_complete(spark, self.paths["consolidated"]):
-            base_all = spark.read.parquet(self.paths["base"]).join(
-                touched, ["name", "bucket"], "left_anti").withColumn(
-                "day", F.to_date(F.timestamp_seconds("bucket")))
+            base_all = spark.read.schema(BASE).parquet(self.paths["base"]).join(touched, ["name", "bucket"], "left_anti")
             (base_all.unionByName(merged).write.mode("overwrite").partitionBy("day")
              .parquet(self.paths["consolidated"]))
         else:
@@ -271,45 +262,11 @@ class RecurringIngest:
         return consolidate_partials(parts)
 
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("rec", T.StringType()),
-    T.StructField("poll", T.LongType()),
-    T.StructField("run", T.LongType()),
-    T.StructField("has_vol", T.BooleanType()),
-    T.StructField("vkey", T.StringType()),
-    T.StructField("kind", T.IntegerType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("bucket", T.LongType()),
-    T.StructField("_sum", T.DoubleType()),
-    T.StructField("samples", T.LongType()),
-    T.StructField("metric", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("run_date", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
-
-def _days(lo: int, hi: int) -> list:
-    """UTC dates from epoch second ``lo`` to ``hi``, both included."""
-    first = dt.datetime.fromtimestamp(lo, dt.timezone.utc).date()
-    last = dt.datetime.fromtimestamp(hi, dt.timezone.utc).date()
-    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-
-
-def _as_state(df: DataFrame) -> DataFrame:
-    """Project a state record onto the common state columns (absent ones NULL)."""
-    cols = []
-    for f in STATE_SCHEMA.fields:
-        if f.name == "batch_id":
-            continue
-        if f.name == "run_date":
-            cols.append(F.to_date(F.timestamp_seconds("run")).alias("run_date") if "run" in df.columns
-                        else F.lit(None).cast("date").alias("run_date"))
-        elif f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+STATE = ("rec string, poll long, run long, has_vol boolean, vkey string, kind int, name string, bucket long, "
+         "_sum double, samples long, metric string, rows long")
+
+
+BASE = "name string, bucket long, vsum double, vcnt long, rows long, day date"
 
 
 def hour_partials(store: DataFrame) -> DataFrame:
