@@ -186,15 +186,14 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat both text and doc_id but differ elsewhere, any one stays.
     """
-    key = F.sha2(text_or_empty(), 256)
     found = exact_duplicates(docs)
-    by_row = written(found.groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).agg(
-        F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows"))
-        .where("not _kept or _rows > 1"), "copies")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_sha"))
-    stay = docs.join(by_row, same, "left_anti")
-    repeated = by_row.where("_kept")
+    copies = written(found.groupBy("doc_id", "text_sha256").agg(
+        F.max("kept").alias("any_kept"), F.count(F.lit(1)).alias("rows")).where("not any_kept or rows > 1"), "copies")
+    # The documents' own columns lie in a struct, so none can clash with those of the copies.
+    whole = docs.select(F.struct("*").alias("row"), F.sha2(text_or_empty(), 256).alias("sha"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
+    stay = whole.join(copies, same, "left_anti").select("row.*")
+    repeated = copies.where("any_kept")
     if repeated.isEmpty():
         return stay
-    once = docs.join(repeated, same).dropDuplicates(["_id", "_sha"]).select(*docs.columns)
-    return stay.unionByName(once)
+    return stay.unionByName(whole.join(repeated, same).dropDuplicates(["doc_id", "sha"]).select("row.*"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from pathlib import Path
 
@@ -27,6 +28,11 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def added_tokens(name: str) -> dict[str, int]:
+    """The whole tokens that a public tokenizer file adds to its vocabulary, with their ids."""
+    return {t["content"]: t["id"] for t in json.loads(vocabulary_file(name))["added_tokens"]}
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all documents with its text."""
     return exact_dedup.exact_duplicates(documents(spark, data_dir))
@@ -78,4 +84,5 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents' tokens packed into sequences of 1024."""
-    return packing.pack(documents(spark, data_dir), vocabulary_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(documents(spark, data_dir), vocabulary_file("byte_bpe_50k.tiktoken"),
+                        added_tokens("byte_bpe_50k.json"))

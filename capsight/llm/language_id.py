@@ -3,14 +3,13 @@
 For each language a probability is learned for every piece of a fixed public vocabulary, by
 expectation maximisation over labelled documents. A word's probability in a language is the
 sum over all ways to segment it into pieces, by a forward pass; a text's is the product over
-its words. Words are scored in blocks of equal length with numpy, and each Python worker
-remembers the words it has scored.
+its words. Words are scored in blocks of equal length with numpy, and each task remembers the
+words it has scored.
 """
 
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,29 +34,30 @@ class Pieces:
 
     def __init__(self, ranks: bytes):
         pieces = [p for p in vocabulary(ranks) if len(p) > 1 and self._letters(p)]
-        letters = sorted({b for p in pieces for b in p})
+        letters = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        used = np.unique(letters)
         self.symbol = np.zeros(256, dtype=np.int64)  # 0 stands for every other byte
-        self.symbol[letters] = np.arange(1, len(letters) + 1)
-        children: list[dict[int, int]] = [{}]
-        self.sizes = [1] * (len(letters) + 1)
-        of_node = {}
-        for symbols in [(s,) for s in range(len(letters) + 1)] + [self.symbol[list(p)] for p in pieces]:
-            node = 0
-            for s in symbols:
-                if int(s) not in children[node]:
-                    children[node][int(s)] = len(children)
-                    children.append({})
-                node = children[node][int(s)]
-            if node not in of_node:
-                of_node[node] = len(of_node)
-                if len(symbols) > 1:
-                    self.sizes.append(len(symbols))
-        self.next = np.zeros((len(children), len(letters) + 1), dtype=np.int32)
-        for node, to in enumerate(children):
-            self.next[node, list(to)] = list(to.values())
-        self.piece = np.full(len(children), -1, dtype=np.int32)
-        self.piece[list(of_node)] = list(of_node.values())
-        self.scale = _SCALE ** np.array(self.sizes, dtype=float)
+        self.symbol[used] = np.arange(1, len(used) + 1)
+        # Every symbol is a piece too, so any word can be segmented.
+        width = len(used) + 1
+        sizes = np.array([1] * width + [len(p) for p in pieces])
+        symbols = np.zeros((len(sizes), sizes.max()), dtype=np.int64)
+        symbols[:width, 0] = np.arange(width)
+        symbols[width:][np.arange(sizes.max()) < sizes[width:, None]] = self.symbol[letters]
+        # One level of the trie at a time: the children are the distinct (node, symbol) pairs.
+        node, nodes, levels = np.zeros(len(sizes), dtype=np.int64), 1, []
+        for depth in range(sizes.max()):
+            rows = np.flatnonzero(sizes > depth)
+            edges, to = np.unique(node[rows] * width + symbols[rows, depth], return_inverse=True)
+            node[rows] = nodes + to
+            levels.append((edges, nodes))
+            nodes += len(edges)
+        self.next = np.zeros((nodes, width), dtype=np.int32)
+        for edges, first in levels:
+            self.next.ravel()[edges] = np.arange(first, first + len(edges))
+        self.piece = np.full(nodes, -1, dtype=np.int32)
+        self.piece[node] = np.arange(len(sizes))
+        self.scale = _SCALE ** sizes.astype(float)
 
     @staticmethod
     def _letters(piece: bytes) -> bool:
@@ -116,11 +116,6 @@ class Pieces:
         return counts
 
 
-@lru_cache(maxsize=2)
-def _pieces(ranks: bytes) -> Pieces:
-    return Pieces(ranks)
-
-
 def _words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
@@ -135,7 +130,7 @@ def _count_words(frames):
 def _expect(ranks: bytes, model: np.ndarray):
     """Expected piece counts of one task's words, at most one row per piece and language."""
     def run(frames):
-        pieces, total = _pieces(ranks), np.zeros_like(model)
+        pieces, total = Pieces(ranks), np.zeros_like(model)
         for frame in frames:
             weights = np.zeros((len(frame), model.shape[1]))
             weights[np.arange(len(frame)), frame["k"]] = frame["n"]
@@ -156,7 +151,7 @@ def learn(docs: DataFrame, ranks: bytes, per_language: int = 500) -> tuple[list[
         subset=["lang", "text"])
     counts = sorted(map(tuple, labelled.groupBy("lang").count().collect()))
     languages = [lang for lang, _ in counts]
-    pieces = _pieces(ranks)
+    pieces = Pieces(ranks)
     model = np.repeat(pieces.scale[:, None] / len(pieces.scale), len(languages), axis=1)
     if not languages:
         return [], model
@@ -179,7 +174,7 @@ def learn(docs: DataFrame, ranks: bytes, per_language: int = 500) -> tuple[list[
 
 def _score(ranks: bytes, languages: list[str], model: np.ndarray):
     def run(frames):
-        pieces, places, table = _pieces(ranks), {}, np.empty((0, len(languages)))
+        pieces, places, table = Pieces(ranks), {}, np.empty((0, len(languages)))
         for frame in frames:
             for start in range(0, len(frame), 500):
                 part = frame.iloc[start:start + 500]

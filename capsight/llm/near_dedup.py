@@ -8,7 +8,7 @@ share an n-gram among the first few, the prefix. Sets that share one are compare
    which in a group of edited copies is the least edited one. That links most of a large group
    without comparing all its pairs.
 2. Pairs that share a prefix n-gram but aren't connected yet are compared as well, so that no
-   connection is lost.
+   connection is lost. N-grams whose sets are all connected are left out before they are paired.
 
 Length, positional and suffix filters bound the overlap of a pair before its sets are fetched.
 """
@@ -200,8 +200,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     null ids aside), kept (whether the document stays when one of each group does; texts without
     words all stay) and text_key.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prefixes = written(
-        docs.select(F.col("doc_id").cast("long"), text_key(F.col("text")).alias("text_key"),
+        docs.select("doc_id", text_key(F.col("text")).alias("text_key"),
                     text_or_empty().alias("text"))
         .mapInArrow(_prefixes(gram_frequencies(docs), percent),
                     "doc_id long, text_key long, set_id long, n long, prefix array<long>, odd array<long>"),
@@ -223,6 +224,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     known = (shared.join(roots, shared["set_id"] == roots["node"], "left")
              .where(F.col("set_id") != F.col("hub.set_id"))
              .select("gram", own.alias("own"), F.coalesce("root", "set_id").alias("root")))
+    apart = (known.groupBy("gram").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("least < most").select("gram"))
+    known = written(known.join(apart, "gram", "left_semi"), "unconnected-grams")
     left = known.select("gram", F.col("own").alias("x"), F.col("root").alias("x_root"))
     right = known.select("gram", F.col("own").alias("y"), F.col("root").alias("y_root"))
     rest = (left.join(right, "gram").where("x_root < y_root").where(_may_link("x", "y", percent))

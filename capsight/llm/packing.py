@@ -27,9 +27,9 @@ END_OF_TEXT = 0
 TOLERANCE = 5e-3
 
 
-def _pieces(ranks: bytes, length: int):
+def _pieces(ranks: bytes, length: int, added: dict[str, int] | None):
     def run(batches):
-        encode = encoder(ranks)
+        encode = encoder(ranks, added)
         end = END_OF_TEXT.to_bytes(4, "little")
         for batch in batches:
             rows = []
@@ -113,17 +113,19 @@ def _best_fit(sizes: np.ndarray, counts: np.ndarray, room: int) -> list[tuple[np
     return out
 
 
-def pack(docs: DataFrame, ranks: bytes, length: int = SEQUENCE) -> DataFrame:
+def pack(docs: DataFrame, ranks: bytes, added: dict[str, int] | None = None,
+         length: int = SEQUENCE) -> DataFrame:
     """Pack the token ids of all documents, each followed by id 0, into sequences.
 
-    ``ranks`` is the content of a byte-level BPE rank file. A null text is an empty one, whose
+    ``ranks`` is the content of a byte-level BPE rank file, ``added`` the vocabulary's whole tokens
+    and their ids. A null text is an empty one, whose
     only token is the closing id; repeated rows are packed as often as they come; an empty
     table gives no rows. Returns per piece doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id and offset.
     """
     pieces = written(
         docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        .mapInArrow(_pieces(ranks, length), "doc_id long, start long, length long, "
+        .mapInArrow(_pieces(ranks, length, added), "doc_id long, start long, length long, "
                                             "ids_crc32 long, doc_tokens long")
         .withColumn("size", F.ceil(F.col("length") / STEP)), "token-pieces")
     histogram = pieces.groupBy("size").count().orderBy("size").toArrow()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -62,7 +63,7 @@ def base_spans(text: str) -> list[Span]:
     """What the patterns find, leftmost and not overlapping per kind."""
     found = _emails(text)
     found += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:
             digits = re.sub("[ -]", "", m[0])
@@ -74,10 +75,13 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _near(text: str, span: Span) -> set[str]:
-    """The words next to an identifier."""
-    before = _WORD.findall(text[max(0, span[1] - 40 * NEAR):span[1]])[-NEAR:]
-    after = _WORD.findall(text[span[2]:span[2] + 40 * NEAR])[:NEAR]
-    return {w.lower() for w in before + after}
+    """The words next to an identifier, however far away they are."""
+    size = 40 * NEAR
+    # One word more than wanted has to be found, as the first one may be cut.
+    while len(before := _WORD.findall(text[max(0, span[1] - size):span[1]])) <= NEAR and size < span[1]:
+        size *= 2
+    after = islice(_WORD.finditer(text, span[2]), NEAR)
+    return {w.lower() for w in before[-NEAR:]} | {m[0].lower() for m in after}
 
 
 def _scan(frames):

@@ -3,8 +3,8 @@
 Records hash into a fixed number of virtual slots, bytes are added up per slot, and a small
 table maps slots to shards. Rebalancing edits that table: it releases slots only from shards
 above the target and gives them to the lightest ones, so most records stay where they are.
-Copies of a text share a slot, and so a shard, unless together they are larger than a quarter
-of a shard; those are dealt over several slots by document.
+Copies of a text share a slot, and so a shard, unless together they are larger than a shard; those
+are dealt over several slots by document.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ def record_sizes(docs: DataFrame) -> DataFrame:
 
 
 def virtual_slots(records: DataFrame, shards: int, slots: int = SLOTS) -> DataFrame:
-    """Add ``virtual_slot``: by text, and by document too where copies outweigh a quarter shard.
+    """Add ``virtual_slot``: by text, and by document too where copies outweigh a shard.
 
-    Fewer than four times ``shards`` texts can be that large, so that table may be broadcast.
+    Fewer than ``shards`` texts can be that large, so that table may be broadcast.
     """
     by_text = records.groupBy("text_key").agg(F.sum("size").alias("bytes"))
     total = by_text.agg(F.sum("bytes").alias("total"))
     large = (by_text.join(F.broadcast(total))
-             .where(F.col("bytes") * 4 * shards > F.col("total"))
+             .where(F.col("bytes") * shards > F.col("total"))
              .select("text_key", F.ceil(F.col("bytes") * 16 * shards / F.col("total")).alias("spread")))
     salt = F.when(F.col("spread").isNotNull(), F.pmod(F.xxhash64("doc_id"), F.col("spread")))
     return (records.join(F.broadcast(large), "text_key", "left")
