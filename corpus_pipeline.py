@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from capsight.llm import decontamination, exact_dedup, language_id, near_dedup, packing
 from capsight.llm.frames import documents, text_or_empty, without, written
-from capsight.llm.jobs import vocabulary_file
+from capsight.llm.jobs import added_tokens, vocabulary_file
 from capsight.session import prepare
 
 
@@ -52,7 +52,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pack the documents' tokens into training sequences."""
     prepare(spark)
-    return packing.pack(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
+    return packing.pack(docs, vocabulary_file("byte_bpe_50k.tiktoken"), added_tokens("byte_bpe_50k.json"))
 
 
 STAGES = [
