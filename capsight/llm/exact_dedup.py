@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from capsight.llm.frames import text_or_empty, written
+from capsight.llm.frames import by_filter, text_or_empty, written
 
 BUCKET_SLOTS = 4
 MAX_MOVES = 200
@@ -192,7 +192,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     # The documents' own columns lie in a struct, so none can clash with those of the copies.
     whole = docs.select(F.struct("*").alias("row"), F.sha2(text_or_empty(), 256).alias("sha"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("sha") == F.col("text_sha256"))
-    stay = whole.join(copies, same, "left_anti").select("row.*")
+    whole, single = by_filter(whole, F.xxhash64("row.doc_id", "sha"), copies.select(F.xxhash64("doc_id", "text_sha256")))
+    stay = whole.join(copies, same, "left_anti").unionByName(single).select("row.*")
     repeated = copies.where("any_kept")
     if repeated.isEmpty():
         return stay

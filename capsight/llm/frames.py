@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from capsight.session import prepare, work_dir
 
 
+#: Bits of the filter that spares most rows a shuffle.
+FILTER_BITS = 1 << 24
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
@@ -50,11 +54,31 @@ def gapless_rank(df: DataFrame, group: str, order: list[str], out: str,
     return ranked if part else ranked.drop(own)
 
 
+def by_filter(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys`` (one long column), and those where it can't be.
+
+    The keys set bits in a table of at most 2 MB, which every task can hold at any size. So only
+    rows that may match have to be shuffled to be compared exactly, and most texts stay in place.
+    """
+    bit = F.pmod(F.col(keys.columns[0]), F.lit(FILTER_BITS)) + 1
+    table = keys.groupBy(F.bitmap_bucket_number(bit).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits"))
+    place = F.bitmap_bit_position(F.col("_bit"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.expr("coalesce(shiftright(_byte, cast(_place % 8 as int)) % 2 = 1, false)")
+    marked = (rows.select(F.struct("*").alias("_row"), (F.pmod(key, F.lit(FILTER_BITS)) + 1).alias("_bit"))
+              .withColumn("_bucket", F.bitmap_bucket_number("_bit")).join(F.broadcast(table), "_bucket", "left")
+              .select("_row", byte.alias("_byte"), place.alias("_place")))
+    return tuple(marked.where(which).select("_row.*") for which in (is_set, ~is_set))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose (doc_id, text) isn't in ``dropped`` (doc_id, text_key)."""
+    docs, stay = by_filter(docs, F.xxhash64(F.col("doc_id").cast("long"), text_key(F.col("text"))),
+                           dropped.select(F.xxhash64(F.col("doc_id").cast("long"), "text_key")))
     gone = dropped.select(F.col("doc_id").alias("_gone_id"), F.col("text_key").alias("_gone_key"))
     same = docs["doc_id"].eqNullSafe(gone["_gone_id"]) & (text_key(docs["text"]) == gone["_gone_key"])
-    return docs.join(gone, same, "left_anti")
+    return docs.join(gone, same, "left_anti").unionByName(stay)
 
 
 def text_key(text: Column) -> Column:
