@@ -10,6 +10,8 @@ from capsight.session import prepare, work_dir
 
 #: Bits of the filter that spares most rows a shuffle.
 FILTER_BITS = 1 << 24
+#: Keys that hold over one in HOT rows are joined in SPREAD parts; there are at most HOT of them.
+HOT, SPREAD = 2000, 32
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,22 @@ def by_filter(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame,
     return tuple(marked.where(which).select("_row.*") for which in (is_set, ~is_set))
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, counts: DataFrame) -> DataFrame:
+    """Join on ``key`` where a few keys may hold a large share of ``rows``.
+
+    ``counts`` has the number of rows ``n`` of each key. The rows of the most frequent keys are
+    dealt to several tasks, and what ``table`` holds for these keys is repeated for each.
+    """
+    total = counts.agg(F.sum("n").alias("_total"))
+    hot = F.broadcast(counts.join(F.broadcast(total), F.col("n") * HOT > F.col("_total"))
+                      .select(key, F.lit(SPREAD).alias("_parts")))
+    part = F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)))
+    parts = F.explode(F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1))
+    return (rows.join(hot, key, "left").withColumn("_part", part.cast("int")).drop("_parts")
+            .join(table.join(hot, key, "left").withColumn("_part", parts).drop("_parts"), [key, "_part"])
+            .drop("_part"))
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose (doc_id, text) isn't in ``dropped`` (doc_id, text_key)."""
     docs, stay = by_filter(docs, F.xxhash64(F.col("doc_id").cast("long"), text_key(F.col("text"))),
