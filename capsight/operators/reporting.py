@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from capsight.functions.scalar import epoch_to_ts, floor_to_step
 
 HOUR = 3600
+#: Samples that one task takes at a time; more samples make more tasks, not larger ones.
+TASK_SAMPLES = 500_000
 
 
 def reporting_periods(samples: DataFrame, items: DataFrame, limit: int = 10800) -> DataFrame:
@@ -20,9 +22,10 @@ def reporting_periods(samples: DataFrame, items: DataFrame, limit: int = 10800)
     """
     if limit < HOUR:
         raise ValueError(f"limit must be at least {HOUR} seconds, got {limit}")
-    points = (samples.select("itemid", "clock").distinct()
-              .join(items.select("itemid", "hostid", "name"), "itemid")
-              .withColumn("hour", floor_to_step(F.col("clock"), HOUR)))
+    tasks = samples.count() // TASK_SAMPLES + 1
+    points = (samples.select("itemid", "clock", floor_to_step(F.col("clock"), HOUR).alias("hour"))
+              .repartition(tasks, "itemid", "hour").distinct()
+              .join(items.select("itemid", "hostid", "name"), "itemid"))
     item = ["itemid", "hostid", "name"]
     hours = points.groupBy(*item, "hour").agg(F.min("clock").alias("first"), F.max("clock").alias("last"),
                                               F.count(F.lit(1)).alias("samples"))
@@ -32,21 +35,21 @@ def reporting_periods(samples: DataFrame, items: DataFrame, limit: int = 10800)
                .groupBy(*item, "period").agg(F.min("first").alias("started"), F.max("last").alias("ended"),
                                              F.sum("samples").alias("samples"))
                .withColumn("next", F.lead("started").over(Window.partitionBy(*item).orderBy("period"))))
-    heard = _next_on_host(points, periods)
+    heard = _next_on_host(points, periods, tasks)
     return (periods.join(heard, ["hostid", "ended"], "left")
             .select(*item, epoch_to_ts(F.col("started")).alias("started"), epoch_to_ts(F.col("ended")).alias("ended"),
                     "samples", (F.col("next") - F.col("ended")).alias("silence"),
                     F.when(F.col("next").isNotNull(), F.col("heard") >= F.col("next")).alias("host_silent")))
 
 
-def _next_on_host(points: DataFrame, periods: DataFrame) -> DataFrame:
+def _next_on_host(points: DataFrame, periods: DataFrame, tasks: int) -> DataFrame:
     """When any item of the host is heard next after each period's end: ``hostid, ended, heard``.
 
     The next sample is looked for within the hour first, then in the host's next hour with samples.
     """
     in_hour = Window.partitionBy("hostid", "hour").orderBy("clock")
     by_hour = Window.partitionBy("hostid").orderBy("hour")
-    clocks = points.select("hostid", "hour", "clock").distinct()
+    clocks = points.select("hostid", "hour", "clock").repartition(tasks, "hostid", "hour").distinct()
     later = (clocks.groupBy("hostid", "hour").agg(F.min("clock").alias("first"))
              .select("hostid", "hour", F.lead("first").over(by_hour).alias("later")))
     ends = periods.where("next is not null").select("hostid", F.col("ended").alias("clock")).distinct()

@@ -26,6 +26,17 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_period(spark):
         (1, 2, 10801, True), (1, 1, 50000 - 21601, False), (1, 1, None, None), (2, 1, None, None), (3, 1, None, None)}
 
 
+def test_more_samples_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    samples = spark.range(40).selectExpr("id % 2 + 1 AS itemid", "id * 1800 AS clock")
+    items = spark.createDataFrame(ITEMS, ITEM)
+    whole = reporting.reporting_periods(samples, items).collect()
+    monkeypatch.setattr(reporting, "TASK_SAMPLES", 3)
+    split = reporting.reporting_periods(samples, items)
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [itemid" in plan and ", 14" in plan
+    assert sorted(split.collect()) == sorted(whole) and [r.samples for r in whole] == [20, 20]
+
+
 def test_a_clock_of_zero_gives_no_row_longer_than_a_day(spark):
     late = 1785715200 + 3600
     buckets = spark.createDataFrame([("v", 3600, 1.0), ("v", late, 2.0)], "name string, bucket long, value double")
