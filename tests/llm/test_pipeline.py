@@ -1,6 +1,8 @@
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from capsight.session import prepare
 
 from .conftest import words
 
@@ -26,3 +28,15 @@ def test_unlabelled_documents_stay(spark, corpus):
     docs = corpus([(1, words(1, 20)), (2, "123 !"), (3, None), (None, "é")]).withColumn("lang", F.lit(None).cast("string"))
     left = corpus_pipeline.in_known_language(spark, docs, "")
     assert {r.doc_id for r in left.collect()} == {1, None} and left.columns == docs.columns
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    prepare(spark)
+    texts = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+    got = texts.mapInArrow(sizes, "rows long, size long").collect()
+    assert sum(r.rows for r in got) == 300
+    assert max(r.size for r in got) < 8_000_000
